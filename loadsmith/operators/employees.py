@@ -22,38 +22,52 @@ TYPED_COLUMNS = ("empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "dep
 VERSION_COLUMNS = ("ename", "job", "mgr", "hiredate", "sal", "comm", "deptno")
 
 
+def _split(emp_lines: DataFrame, *keep: str) -> DataFrame:
+    """Lines split once into ``fields``; later projections read the column, not the expression."""
+    with_line = emp_lines.select(*keep, feed.line_text("value").alias("line"))
+    return with_line.select("*", feed.split_fields(F.col("line")).alias("fields"))
+
+
 def classify_lines(emp_lines: DataFrame) -> DataFrame:
     """Every line with its ``reason`` (null when valid) and its typed columns."""
-    line = feed.line_text("value")
-    fields = feed.split_fields(line)
-    return emp_lines.select(
+    split = _split(emp_lines, "line_id", "file_path", "value")
+    return split.select(
         "line_id",
         "file_path",
         "value",
         load_stamp("file_path").alias("load_stamp"),
-        reject_reason(line, fields).alias("reason"),
-        *typed_columns(fields),
+        reject_reason("line", "fields").alias("reason"),
+        *typed_columns("fields"),
     )
 
 
 def parse_lines(emp_lines: DataFrame) -> DataFrame:
     """line_id and the eight typed columns of every line; unusable fields are null."""
-    fields = feed.feed_fields("value")
-    return emp_lines.select("line_id", *typed_columns(fields))
+    return _split(emp_lines, "line_id").select("line_id", *typed_columns("fields"))
+
+
+def rows_where(df: DataFrame, cond: Column, cols) -> DataFrame:
+    """Rows of ``df`` satisfying ``cond``, projected to ``cols``.
+
+    Expressed as a generator (zero or one output row per input row) rather
+    than a filter: a filter on a derived column is pushed below the
+    projection that derives it, which would re-expand the line split into
+    every field reference of the condition.  Here the condition and the
+    columns come out of one projection, computed once per row.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
 
 
 def valid_lines(emp_lines: DataFrame) -> DataFrame:
     """Valid lines with line_id, load_stamp and the typed columns."""
-    return (
-        classify_lines(emp_lines)
-        .where(F.col("reason").isNull())
-        .select("line_id", "load_stamp", *TYPED_COLUMNS)
-    )
+    c = classify_lines(emp_lines)
+    return rows_where(c, F.col("reason").isNull(), ["line_id", "load_stamp", *TYPED_COLUMNS])
 
 
 def rejected_lines(emp_lines: DataFrame) -> DataFrame:
     """Unusable lines: line_id, reason, value as stored."""
-    return classify_lines(emp_lines).where(F.col("reason").isNotNull()).select("line_id", "reason", "value")
+    c = classify_lines(emp_lines)
+    return rows_where(c, F.col("reason").isNotNull(), ["line_id", "reason", "value"])
 
 
 def current_employees(valid: DataFrame) -> DataFrame:

@@ -23,11 +23,10 @@ def with_feed_columns(df: DataFrame, value: str = "value") -> DataFrame:
 
     Columns a query does not use are pruned away by the optimizer.
     """
-    line = feed.line_text(value)
+    with_line = df.select("*", feed.line_text(value).alias("line"))
+    split = with_line.select("*", feed.split_fields(F.col("line")).alias("fields"))
     return (
-        df.withColumn("line", line)
-        .withColumn("fields", feed.split_fields(F.col("line")))
-        .withColumn("n_fields", F.size("fields"))
+        split.withColumn("n_fields", F.size("fields"))
         .withColumn("n_empty", feed.n_empty_fields("fields"))
         .withColumn("complete", F.col("n_empty") == 0)
     )
