@@ -63,9 +63,6 @@ def scan_lines_with_position(
 
 def _qualified_prefix(spark: SparkSession, root: str) -> str:
     """The fully qualified form of ``root`` followed by a slash, as Spark reports file paths."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    qualified = fs.makeQualified(path).toUri().toString()
-    return qualified.rstrip("/") + "/"
+    from loadsmith.sinks.fs import FileSystem
+
+    return FileSystem(spark, root).qualify(root).rstrip("/") + "/"
