@@ -39,7 +39,7 @@ def stamp_line_counts(emp_lines: DataFrame) -> DataFrame:
     )
 
 
-def late_stamp_reloads(spark: SparkSession, root: str) -> DataFrame:
+def stamps_needing_reload(spark: SparkSession, root: str) -> DataFrame:
     """Stamps with lines received after their last successful load."""
     ok = (
         tables.load_runs(spark, root)
@@ -90,3 +90,62 @@ stamps AS (SELECT split_part(file_path, '/', 2) AS load_stamp, count(*)::BIGINT
 SELECT s.load_stamp, s.n_lines, l.attempt AS last_attempt, l.status AS last_status,
        NOT coalesce(l.status = 'succeeded', false) AS reload
 FROM stamps s LEFT JOIN (SELECT * FROM last WHERE job = 'load') l USING (load_stamp)"""
+
+
+def reload_stamps(lines: DataFrame, stamps: DataFrame, table: str, log: str, prior: DataFrame | None = None) -> None:
+    """Reload whole stamps into a table partitioned by ``load_stamp`` and log one new attempt each.
+
+    Each stamp's partition is replaced by all its lines (dynamic partition
+    overwrite), so reloading a stamp twice leaves the same table.  The new
+    attempt numbers follow ``prior`` (load_stamp, last_attempt) when given.
+    """
+    from loadsmith.sinks.text import sink_overwrite_partitions
+
+    keyed = lines.withColumn("load_stamp", paths.load_stamp("file_path"))
+    chosen = keyed.join(stamps.select("load_stamp"), "load_stamp", "left_semi")
+    sink_overwrite_partitions(chosen, table, ["load_stamp"])
+    attempts = stamps.select("load_stamp")
+    if prior is not None:
+        attempts = attempts.join(prior.select("load_stamp", "last_attempt"), "load_stamp", "left")
+    else:
+        attempts = attempts.withColumn("last_attempt", F.lit(None).cast("int"))
+    (
+        attempts.select(
+            F.lit(LOAD_JOB).alias("job"),
+            "load_stamp",
+            (F.coalesce(F.col("last_attempt"), F.lit(0)) + 1).cast("int").alias("attempt"),
+            F.current_timestamp().alias("started_at"),
+            F.current_timestamp().alias("ended_at"),
+            F.lit(runs.SUCCEEDED).alias("status"),
+        )
+        .write.mode("append")
+        .parquet(log)
+    )
+
+
+def load_restart_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Stamps to load again after a stop, decided from the run log; the flagged stamps are reloaded.
+
+    A stamp needs a reload when it has no load run or its last attempt did
+    not succeed.  Each flagged stamp is reloaded whole into a table
+    partitioned by stamp and a new attempt is appended to a run log, both in
+    a fresh folder.
+    """
+    from loadsmith.session import run_dir
+
+    out = run_dir(spark, "load_restart_plan")
+    lines = tables.emp_lines(spark, root)
+    plan = restart_plan(lines, tables.load_runs(spark, root)).checkpoint(eager=True)
+    flagged = plan.where(F.col("reload"))
+    reload_stamps(lines, flagged, f"{out}/table", f"{out}/runs", prior=flagged)
+    return plan
+
+
+def late_stamp_reloads(spark: SparkSession, root: str) -> DataFrame:
+    """Stamps with lines received after their last successful load, each reloaded whole into a fresh table."""
+    from loadsmith.session import run_dir
+
+    out = run_dir(spark, "late_stamp_reloads")
+    result = stamps_needing_reload(spark, root).checkpoint(eager=True)
+    reload_stamps(tables.emp_lines(spark, root), result, f"{out}/table", f"{out}/runs")
+    return result
