@@ -18,9 +18,12 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsmith.sinks.fs import FileSystem, unescape_partition_value
+from loadsmith.sinks.fs import FileSystem, list_data_files, unescape_partition_value
 
 _TARGET = "_target"
+# Staging folders are private to one run and used only after their job succeeds, so task
+# outputs may be committed straight into them (the quicker file committer algorithm).
+FAST_COMMIT = "mapreduce.fileoutputcommitter.algorithm.version"
 JOURNAL = "journal.json"
 
 
@@ -37,17 +40,23 @@ def recover(fs: FileSystem, root: str) -> int:
             continue
         run = entry.path[: -len(JOURNAL) - 1]
         journal = json.loads(fs.read_text(entry.path))
-        _apply(fs, journal)
+        _apply(fs, journal, resuming=True)
         fs.delete(run, recursive=True)
         applied += 1
     return applied
 
 
-def _apply(fs: FileSystem, journal: dict) -> None:
-    """Apply a journal: each staged file replaces its target while the staged copy still exists."""
-    pending = [(src, dst) for src, dst in journal["moves"] if fs.exists(src)]
-    fs.delete_all(dst for _, dst in pending)
-    fs.rename_all(pending)
+def _apply(fs: FileSystem, journal: dict, resuming: bool = False) -> None:
+    """Apply a journal: each staged file replaces its target.
+
+    When resuming an earlier run, moves whose staged copy is gone were
+    already done and are skipped.
+    """
+    moves = journal["moves"]
+    if resuming:
+        moves = [(src, dst) for src, dst in moves if fs.exists(src)]
+    fs.delete_all(dst for _, dst in moves)
+    fs.rename_all(moves)
     fs.delete_all(journal.get("remove", []))
 
 
@@ -65,12 +74,16 @@ def stage_named_files(
     if order_col is not None:
         cols.append(F.col(order_col).alias("_order"))
         sort.append("_order")
-    out = df.select(*cols).repartition(F.col(_TARGET)).sortWithinPartitions(*sort)
+    # An explicit partition count keeps the writers parallel: adaptive execution
+    # would otherwise merge small shuffle partitions into one task.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.select(*cols).repartition(n, F.col(_TARGET)).sortWithinPartitions(*sort)
     (
         out.select("value", _TARGET)
         .write.mode("overwrite")
         .format("text")
         .option("lineSep", "\n")
+        .option(FAST_COMMIT, "2")
         .partitionBy(_TARGET)
         .save(stage)
     )
@@ -80,7 +93,8 @@ def staged_moves(spark, fs: FileSystem, stage: str, root: str) -> list[tuple[str
     """Pairs (staged file, final path) for every data file Spark wrote into ``stage``."""
     moves = []
     prefix = f"/{_TARGET}="
-    for entry in fs.list_files(stage, recursive=True):
+    qroot = fs.qualify(root)
+    for entry in list_data_files(spark, stage):
         name = entry.path.rsplit("/", 1)[-1]
         if not name.startswith("part-"):
             continue
@@ -88,8 +102,8 @@ def staged_moves(spark, fs: FileSystem, stage: str, root: str) -> list[tuple[str
         cut = parent.rfind(prefix)
         if cut < 0:
             continue
-        target = unescape_partition_value(spark, parent[cut + len(prefix):])
-        moves.append((entry.path, f"{fs.qualify(root)}/{target}"))
+        target = unescape_partition_value(parent[cut + len(prefix):])
+        moves.append((entry.path, f"{qroot}/{target}"))
     return moves
 
 

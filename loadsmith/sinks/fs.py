@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 RENAME_THREADS = 16
@@ -55,17 +57,18 @@ class FileSystem:
             out.append(FileEntry(st.getPath().toString(), int(st.getLen())))
         return out
 
-    def rename(self, src: str, dst: str) -> None:
-        parent = self._path(dst).getParent()
-        if parent is not None and not self._fs.exists(parent):
-            self._fs.mkdirs(parent)
+    def rename(self, src: str, dst: str, make_parent: bool = True) -> None:
+        if make_parent:
+            parent = self._path(dst).getParent()
+            if parent is not None:
+                self._fs.mkdirs(parent)
         if not self._fs.rename(self._path(src), self._path(dst)):
             raise OSError(f"rename failed: {src} -> {dst}")
 
     def delete(self, p: str, recursive: bool = False) -> None:
-        """Remove a path this run created; a missing path is not an error."""
+        """Remove a path; a missing path is not an error."""
         target = self._path(p)
-        if self._fs.exists(target) and not self._fs.delete(target, recursive):
+        if not self._fs.delete(target, recursive) and self._fs.exists(target):
             raise OSError(f"could not remove {p}")
 
     def write_text(self, p: str, text: str) -> None:
@@ -92,11 +95,14 @@ class FileSystem:
             stream.close()
 
     def rename_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Rename many files; each target folder is created once, then the renames run in parallel."""
         moves = list(moves)
         if not moves:
             return
+        parents = sorted({dst.rsplit("/", 1)[0] for _, dst in moves})
         with ThreadPoolExecutor(max_workers=min(RENAME_THREADS, len(moves))) as pool:
-            list(pool.map(lambda m: self.rename(*m), moves))
+            list(pool.map(lambda d: self._fs.mkdirs(self._path(d)), parents))
+            list(pool.map(lambda m: self.rename(m[0], m[1], make_parent=False), moves))
 
     def delete_all(self, paths: Iterable[str]) -> None:
         paths = list(paths)
@@ -106,7 +112,26 @@ class FileSystem:
             list(pool.map(self.delete, paths))
 
 
-def unescape_partition_value(spark: SparkSession, text: str) -> str:
-    """Undo the escaping Spark applies to a partition value in a directory name."""
-    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    return str(utils.unescapePathName(text))
+def list_data_files(spark: SparkSession, root: str) -> list[FileEntry]:
+    """Every visible file below ``root`` with its length, listed by Spark's parallel file index.
+
+    One Spark job replaces a metadata call per file; file contents are never
+    read (only the path and length columns are selected).  Hidden files and
+    markers (names starting with ``.`` or ``_``) are left out, as Spark does.
+    """
+    df = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select("path", "length")
+    )
+    return [FileEntry(r.path, int(r.length)) for r in df.toLocalIterator()]
+
+
+def unescape_partition_value(text: str) -> str:
+    """Undo the escaping Spark applies to a partition value in a directory name.
+
+    Spark writes each special character as ``%`` and two hex digits and
+    leaves every other character as it is.
+    """
+    return unquote(text)
