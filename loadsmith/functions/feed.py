@@ -36,7 +36,7 @@ def split_fields(line: str | Column, keep_trailing: bool = False) -> Column:
     ln = _col(line)
     if keep_trailing:
         return F.split(ln, "\t", -1)
-    stripped = F.regexp_replace(ln, r"\t+\z", "")
+    stripped = F.rtrim(ln, F.lit("\t"))
     return (
         F.when(ln == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

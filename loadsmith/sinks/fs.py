@@ -66,10 +66,8 @@ class FileSystem:
             raise OSError(f"rename failed: {src} -> {dst}")
 
     def delete(self, p: str, recursive: bool = False) -> None:
-        """Remove a path; a missing path is not an error."""
-        target = self._path(p)
-        if not self._fs.delete(target, recursive) and self._fs.exists(target):
-            raise OSError(f"could not remove {p}")
+        """Remove a path; a missing path is not an error (the file system reports failures by raising)."""
+        self._fs.delete(self._path(p), recursive)
 
     def write_text(self, p: str, text: str) -> None:
         """Write a small text file (a journal) in one call, replacing any old one."""
@@ -116,7 +114,8 @@ def list_data_files(spark: SparkSession, root: str) -> list[FileEntry]:
     """Every visible file below ``root`` with its length, listed by Spark's parallel file index.
 
     One Spark job replaces a metadata call per file; file contents are never
-    read (only the path and length columns are selected).  Hidden files and
+    read (only the path and length columns are selected), and only paths and
+    sizes reach the driver.  Hidden files and
     markers (names starting with ``.`` or ``_``) are left out, as Spark does.
     """
     df = (
@@ -125,7 +124,7 @@ def list_data_files(spark: SparkSession, root: str) -> list[FileEntry]:
         .load(root)
         .select("path", "length")
     )
-    return [FileEntry(r.path, int(r.length)) for r in df.toLocalIterator()]
+    return [FileEntry(r.path, int(r.length)) for r in df.collect()]
 
 
 def unescape_partition_value(text: str) -> str:
