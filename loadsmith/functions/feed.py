@@ -78,3 +78,38 @@ def with_feed_fields(df, value: str = "value", out: str = "fields"):
 def utf8_line_bytes(line: str | Column) -> Column:
     """Bytes a line takes in a text file: its UTF-8 length plus the newline."""
     return F.octet_length(_col(line)) + F.lit(1)
+
+
+def parse_delimited(df, schema=None, sep: str = "\t", keep_trailing: bool = False, value: str = "value"):
+    """Split a table of lines into a ``fields`` array, plus typed columns when given a schema.
+
+    ``schema`` is a list of (name, type) pairs by position; a value that does
+    not convert, or a position the line lacks, is null.  No quoting is
+    interpreted.  The stored line stays in ``value``.
+    """
+    line = line_text(value)
+    if sep == "\t":
+        fields = split_fields(line, keep_trailing)
+    else:
+        import re
+
+        fields = F.split(line, re.escape(sep), -1)
+    out = df.withColumn("fields", fields)
+    for i, (name, dtype) in enumerate(schema or [], start=1):
+        out = out.withColumn(name, F.nullif(field("fields", i), F.lit("")).try_cast(dtype))
+    return out
+
+
+def format_delimited(cols, sep: str = ",") -> Column:
+    """Join columns into one line; a null becomes empty text so the field count never shifts."""
+    return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def routing_label(cols, style: str = "dir") -> Column:
+    """Routing label of a row: ``a=x/b=y`` (``dir``) or ``a-x/b-y`` (``dash``); null when a key is null."""
+    sep = "-" if style == "dash" else "="
+    parts = [F.concat(F.lit(f"{c}{sep}"), _col(c)) for c in cols]
+    out = parts[0]
+    for p in parts[1:]:
+        out = F.concat(out, F.lit("/"), p)
+    return out

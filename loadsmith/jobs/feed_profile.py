@@ -102,7 +102,7 @@ LINES_PER_DEPT_SQL = f"WITH {FEED_LINES_SQL} SELECT deptno, count(*)::BIGINT AS
 
 def touched_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (load_stamp, deptno, hiredate) partitions each load writes."""
-    return _feed(spark, root).select("load_stamp", "deptno", "hiredate").distinct()
+    return skew.distinct_partitions(_feed(spark, root), ["load_stamp", "deptno", "hiredate"])
 
 
 TOUCHED_PARTITIONS_SQL = f"WITH {FEED_LINES_SQL} SELECT DISTINCT load_stamp, deptno, hiredate FROM feed"
@@ -113,8 +113,8 @@ def partition_labels(spark: SparkSession, root: str) -> DataFrame:
     f = _feed(spark, root)
     return f.select(
         "line_id",
-        F.concat(F.lit("deptno-"), F.col("deptno")).alias("dash_label"),
-        F.concat(F.lit("deptno="), F.col("deptno"), F.lit("/hiredate="), F.col("hiredate")).alias("dir_label"),
+        feed.routing_label(["deptno"], "dash").alias("dash_label"),
+        feed.routing_label(["deptno", "hiredate"], "dir").alias("dir_label"),
     )
 
 

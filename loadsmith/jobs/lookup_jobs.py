@@ -72,7 +72,7 @@ def joined_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The department lookup join rendered as ``empno,deptno,dname,loc`` with empty text for nulls."""
     j = _dept_join(spark, root)
     cols = [feed.field("fields", 1), F.col("deptno"), F.col("dname"), F.col("loc")]
-    return j.select("line_id", F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in cols]).alias("csv"))
+    return j.select("line_id", feed.format_delimited(cols, ",").alias("csv"))
 
 
 JOINED_CSV_LINES_SQL = f"""WITH {FEED_LINES_SQL}, {_CURRENT_DEPT_SQL}

@@ -102,3 +102,19 @@ def test_current_employee_latest_stamp_then_line_id(spark):
     df = spark.createDataFrame(lines, "line_id bigint, file_path string, line_no int, value string")
     cur = employees.current_employees(employees.valid_lines(df)).collect()
     assert len(cur) == 1 and cur[0].ename == "D" and cur[0].load_stamp == "202401020000"
+
+
+def test_parse_delimited_and_format(spark):
+    df = spark.createDataFrame([("1,x,,2.5",), ("2,y",)], "value string")
+    out = feed.parse_delimited(df, [("id", "int"), ("name", "string"), ("gap", "string"), ("amount", "double")], sep=",")
+    rows = sorted((r.id, r.name, r.gap, r.amount) for r in out.collect())
+    assert rows == [(1, "x", None, 2.5), (2, "y", None, None)]
+    line = out.select(feed.format_delimited(["id", "gap", "name"], ",").alias("l")).collect()
+    assert sorted(r.l for r in line) == ["1,,x", "2,,y"]
+
+
+def test_routing_labels(spark):
+    df = spark.createDataFrame([("20", "1980-12-17"), (None, "1981-2-20")], "deptno string, hiredate string")
+    rows = df.select(feed.routing_label(["deptno"], "dash").alias("a"),
+                     feed.routing_label(["deptno", "hiredate"]).alias("b")).collect()
+    assert [(r.a, r.b) for r in rows] == [("deptno-20", "deptno=20/hiredate=1980-12-17"), (None, None)]
