@@ -40,13 +40,13 @@ def recover(fs: FileSystem, root: str) -> int:
             continue
         run = entry.path[: -len(JOURNAL) - 1]
         journal = json.loads(fs.read_text(entry.path))
-        _apply(fs, journal, resuming=True)
+        apply_journal(fs, journal, resuming=True)
         fs.delete(run, recursive=True)
         applied += 1
     return applied
 
 
-def _apply(fs: FileSystem, journal: dict, resuming: bool = False) -> None:
+def apply_journal(fs: FileSystem, journal: dict, resuming: bool = False) -> None:
     """Apply a journal: each staged file replaces its target.
 
     When resuming an earlier run, moves whose staged copy is gone were
@@ -60,6 +60,17 @@ def _apply(fs: FileSystem, journal: dict, resuming: bool = False) -> None:
     fs.delete_all(journal.get("remove", []))
 
 
+def commit_journal(fs: FileSystem, run: str, journal: dict) -> None:
+    """Record a journal in the run folder (written aside, then renamed into place) and apply it.
+
+    Once the journal is in place a stop at any later point is finished by
+    :func:`recover`; before that, nothing in the output has changed.
+    """
+    fs.write_text(f"{run}/{JOURNAL}.tmp", json.dumps(journal))
+    fs.rename(f"{run}/{JOURNAL}.tmp", f"{run}/{JOURNAL}")
+    apply_journal(fs, journal)
+
+
 def stage_named_files(
     df: DataFrame, stage: str, target_col: str, order_col: str | None, value: str = "value"
 ) -> None:
@@ -133,8 +144,6 @@ def write_named_files(
     finals = [dst for _, dst in moves]
     to_remove = list(remove or []) + list(remove_fn(finals) if remove_fn else [])
     journal = {"moves": moves, "remove": to_remove}
-    fs.write_text(f"{run}/{JOURNAL}.tmp", json.dumps(journal))
-    fs.rename(f"{run}/{JOURNAL}.tmp", f"{run}/{JOURNAL}")
-    _apply(fs, journal)
+    commit_journal(fs, run, journal)
     fs.delete(run, recursive=True)
     return finals

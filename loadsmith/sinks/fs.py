@@ -42,6 +42,9 @@ class FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return bool(self._fs.getFileStatus(self._path(p)).isDirectory())
+
     def mkdirs(self, p: str) -> None:
         if not self._fs.mkdirs(self._path(p)):
             raise OSError(f"could not create {p}")
