@@ -113,8 +113,10 @@ class FileSystem:
             list(pool.map(self.delete, paths))
 
 
-def list_data_files(spark: SparkSession, root: str) -> list[FileEntry]:
-    """Every visible file below ``root`` with its length, listed by Spark's parallel file index.
+def list_data_files(spark: SparkSession, root: str | list[str]) -> list[FileEntry]:
+    """Every visible file below ``root`` (one folder or several) with its length.
+
+    Listed by Spark's file index, in parallel when there are many folders.
 
     One Spark job replaces a metadata call per file; file contents are never
     read (only the path and length columns are selected), and only paths and
@@ -124,7 +126,7 @@ def list_data_files(spark: SparkSession, root: str) -> list[FileEntry]:
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load(root if isinstance(root, str) else list(root))
         .select("path", "length")
     )
     return [FileEntry(r.path, int(r.length)) for r in df.collect()]
