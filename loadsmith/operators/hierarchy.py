@@ -55,23 +55,29 @@ def depth_and_top(employees: DataFrame) -> DataFrame:
     )
     known = resolved
     while True:
-        newly = _cut(
-            todo.join(
-                known.select(F.col("empno").alias("ptr"), F.col("depth").alias("_d"), "top_empno"), "ptr"
-            ).select("empno", (F.col("dist") + F.col("_d")).alias("depth"), "top_empno")
-        )
-        if newly.isEmpty():
-            break
-        known = _cut(known.unionByName(newly))
-        rest = todo.join(newly.select("empno"), "empno", "left_anti")
+        # One checkpointed step per round: employees whose pointer reaches a resolved one get
+        # their depth; the others double their pointer through the unresolved set.
         hop = todo.select(F.col("empno").alias("ptr"), F.col("ptr").alias("_ptr2"), F.col("dist").alias("_dist2"))
-        todo = _cut(
-            rest.join(hop, "ptr", "left").select(
+        step = _cut(
+            todo.join(
+                known.select(F.col("empno").alias("ptr"), F.col("depth").alias("_d"), F.col("top_empno").alias("_top")),
+                "ptr",
+                "left",
+            )
+            .join(hop, "ptr", "left")
+            .select(
                 "empno",
+                (F.col("dist") + F.col("_d")).alias("depth"),
+                F.col("_top").alias("top_empno"),
                 F.coalesce(F.col("_ptr2"), F.col("ptr")).alias("ptr"),
                 (F.col("dist") + F.coalesce(F.col("_dist2"), F.lit(0))).alias("dist"),
             )
         )
+        newly = step.where(F.col("depth").isNotNull()).select("empno", "depth", "top_empno")
+        if newly.isEmpty():
+            break
+        known = known.unionByName(newly)
+        todo = step.where(F.col("depth").isNull()).select("empno", "ptr", "dist")
     return lk.join(known, "empno", "left").select(
         "empno", F.col("depth").cast("int").alias("depth"), F.col("top_empno").cast("int").alias("top_empno")
     )
