@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadsmith.functions import feed
@@ -116,6 +116,3 @@ def empty_fields_by_position(prepared: DataFrame, by: Sequence[str], n_positions
         )
     )
 
-
-def sum_if(cond: Column) -> Column:
-    return F.count_if(cond)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from loadsmith.sinks import text as sinks
 from loadsmith.sinks.files import JOURNAL, recover, stage_named_files, staged_moves, staging_home, write_named_files
 from loadsmith.sinks.fs import FileSystem
