@@ -98,3 +98,20 @@ def test_journal_left_by_a_stop_is_finished_on_rerun(spark, scratch):
     # The local file system keeps hidden checksum files beside data files; they are not part of the tree.
     assert sorted(f for f in os.listdir(root) if not f.startswith(".")) == ["x.txt", "y.txt"]
     assert not os.path.exists(run.replace("file:", ""))
+
+
+def test_observed_counts_come_from_the_write_alone(spark, scratch):
+    from loadsmith.operators import quality
+
+    # Made-up feed lines: one with two empty fields, one complete, one empty line.
+    df = spark.createDataFrame([("a\t\t\tb",), ("x\ty",), ("",)], "value string")
+    out = f"{scratch}/clean"
+    counts = quality.observe_completeness(df, lambda clean: sinks.sink_text_overwrite(clean, out))
+    assert (counts["n_lines"], counts["n_empty_fields"], counts["n_complete"]) == (3, 3, 1)
+    assert [r.value for r in spark.read.text(out).collect()] == ["x\ty"]
+    spark.read.text(out).count()
+    assert counts["n_empty_fields"] == 3
+
+    empty = spark.createDataFrame([], "value string")
+    none = quality.observe_completeness(empty, lambda clean: sinks.sink_text_overwrite(clean, f"{scratch}/none"))
+    assert (none["n_lines"], none["n_empty_fields"], none["n_complete"]) == (0, 0, 0)
