@@ -55,7 +55,9 @@ def apply_journal(fs: FileSystem, journal: dict, resuming: bool = False) -> None
     moves = journal["moves"]
     if resuming:
         moves = [(src, dst) for src, dst in moves if fs.exists(src)]
-    fs.delete_all(dst for _, dst in moves)
+        fs.delete_all(dst for _, dst in moves)
+    else:
+        fs.delete_all(journal.get("replace", []))
     fs.rename_all(moves)
     fs.delete_all(journal.get("remove", []))
 
@@ -105,16 +107,13 @@ def staged_moves(spark, fs: FileSystem, stage: str, root: str) -> list[tuple[str
     moves = []
     prefix = f"/{_TARGET}="
     qroot = fs.qualify(root)
-    for entry in list_data_files(spark, stage):
-        name = entry.path.rsplit("/", 1)[-1]
-        if not name.startswith("part-"):
-            continue
-        parent = entry.path.rsplit("/", 1)[0]
+    for path in fs.glob_paths(f"{stage}/{_TARGET}=*/part-*"):
+        parent = path.rsplit("/", 1)[0]
         cut = parent.rfind(prefix)
         if cut < 0:
             continue
         target = unescape_partition_value(parent[cut + len(prefix):])
-        moves.append((entry.path, f"{qroot}/{target}"))
+        moves.append((path, f"{qroot}/{target}"))
     return moves
 
 
@@ -130,9 +129,10 @@ def write_named_files(
     """Write every distinct ``target_col`` value as the file ``root/<target>``.
 
     Existing files with those names are replaced; other files under ``root``
-    stay.  ``remove_fn``, given the list of final paths, may return further
-    paths to delete in the same commit (for example surplus files of an
-    earlier, larger write).  Returns the final paths written.
+    stay.  ``remove_fn``, given the final paths and the files already present
+    in their folders, may return further paths to delete in the same commit
+    (for example surplus files of an earlier, larger write).  Returns the
+    final paths written.
     """
     spark = df.sparkSession
     fs = FileSystem(spark, root)
@@ -142,8 +142,12 @@ def write_named_files(
     stage_named_files(df, stage, target_col, order_col, value)
     moves = staged_moves(spark, fs, stage, root)
     finals = [dst for _, dst in moves]
-    to_remove = list(remove or []) + list(remove_fn(finals) if remove_fn else [])
-    journal = {"moves": moves, "remove": to_remove}
+    folders = sorted({f.rsplit("/", 1)[0] for f in finals})
+    existing = [d for d in folders if fs.exists(d)]
+    present = [e.path for e in list_data_files(spark, existing)] if existing else []
+    replace = sorted(set(present) & set(finals))
+    to_remove = list(remove or []) + list(remove_fn(finals, present) if remove_fn else [])
+    journal = {"moves": moves, "replace": replace, "remove": to_remove}
     commit_journal(fs, run, journal)
     fs.delete(run, recursive=True)
     return finals

@@ -42,6 +42,13 @@ class FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def glob_paths(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern, expanded by the file system in one call."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        if statuses is None:
+            return []
+        return [st.getPath().toString() for st in statuses]
+
     def is_dir(self, p: str) -> bool:
         return bool(self._fs.getFileStatus(self._path(p)).isDirectory())
 
