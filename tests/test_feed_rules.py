@@ -118,3 +118,20 @@ def test_routing_labels(spark):
     rows = df.select(feed.routing_label(["deptno"], "dash").alias("a"),
                      feed.routing_label(["deptno", "hiredate"]).alias("b")).collect()
     assert [(r.a, r.b) for r in rows] == [("deptno-20", "deptno=20/hiredate=1980-12-17"), (None, None)]
+
+
+def test_merging_stamps_one_by_one_equals_one_load(spark):
+    # Made-up feed lines of two employees over three loads, with a repeated load.
+    rows = []
+    for n, stamp in enumerate(["202401010000", "202401020000", "202401030000"]):
+        for e in (5, 6):
+            rows.append((100 * n + e, f"temp/{stamp}/d={stamp[:8]}/h=00/part-1.txt", e,
+                         f"{e}\tN{n}\tCLERK\t\t1990-1-1\t{10 + n}\t\t{10 * (n + 1)}"))
+    df = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no int, value string")
+    valid = employees.valid_lines(df)
+    at_once = sorted(tuple(r) for r in employees.current_employees(valid).collect())
+    current = None
+    for stamp in ["202401020000", "202401010000", "202401030000", "202401020000"]:
+        current = employees.merge_current(current, valid.where(F.col("load_stamp") == stamp))
+    merged = sorted(tuple(r) for r in current.drop("line_id").collect())
+    assert merged == at_once
