@@ -93,8 +93,55 @@ def merge_current(current: DataFrame | None, batch_valid: DataFrame) -> DataFram
     )
 
 
-def _by_employee() -> Window:
-    return Window.partitionBy("empno").orderBy("load_stamp", "line_id")
+# Line ids per chunk of an employee's timeline.  A window never holds more
+# than one chunk of one employee, so an employee with a large share of all
+# lines is split over many tasks.
+CHUNK_IDS = 1 << 16
+
+
+def with_neighbour(
+    df: DataFrame,
+    key: str,
+    stamp: str,
+    id_col: str,
+    cols,
+    prefix: str,
+    following: bool = False,
+    chunk_ids: int = CHUNK_IDS,
+) -> DataFrame:
+    """Add the previous (or, with ``following``, the next) row's ``cols`` per ``key``.
+
+    Rows of a key are ordered by (``stamp``, ``id_col``), with ``id_col``
+    unique.  Instead of one window over each key, rows are windowed within
+    chunks (key, stamp, id range of ``chunk_ids``), which are bounded in size;
+    the first row of a chunk takes its neighbour from the last row of the
+    chunk before it, found with a ``max_by`` aggregate and a window over the
+    per-chunk summaries (far fewer rows than the key has lines when the key
+    is dense).  ``<prefix>exists`` tells whether a neighbour exists at all,
+    so a neighbour with null attributes is told apart from none.
+    """
+    chunk = F.floor(F.col(id_col) / F.lit(chunk_ids)).cast("long")
+    d = df.withColumn("_chunk", chunk)
+    part = [key, stamp, "_chunk"]
+    order_id = F.col(id_col).desc() if following else F.col(id_col).asc()
+    w_in = Window.partitionBy(*part).orderBy(order_id)
+    inner = d.select(
+        "*",
+        *[F.lag(c).over(w_in).alias(prefix + c) for c in cols],
+        (F.row_number().over(w_in) == 1).alias("_first"),
+    )
+    pick = F.min_by if following else F.max_by
+    ends = d.groupBy(*part).agg(pick(F.struct(*cols), id_col).alias("_end"))
+    order_chunk = [F.col(stamp).desc(), F.col("_chunk").desc()] if following else [F.col(stamp), F.col("_chunk")]
+    w_chunk = Window.partitionBy(key).orderBy(*order_chunk)
+    edges = ends.select(*part, F.lag("_end").over(w_chunk).alias("_edge"))
+    joined = inner.join(edges, part)
+    first = F.col("_first")
+    return joined.select(
+        *[c for c in df.columns],
+        *[F.when(first, F.col("_edge")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in cols],
+        (~first | F.col("_edge").isNotNull()).alias(prefix + "exists"),
+    )
 
 
 def _differs(cols, prev_prefix: str = "_prev_") -> Column:
@@ -109,39 +156,39 @@ def history_versions(valid: DataFrame) -> DataFrame:
 
     A version starts at the first line of an employee and at every line whose
     attributes differ from the previous line's (nulls equal to nulls); it is
-    valid until the next version starts.
+    valid until the next version starts.  Neighbours come from
+    :func:`with_neighbour`, so no task holds a whole employee.
     """
-    w = _by_employee()
-    prev = [F.lag(c).over(w).alias("_prev_" + c) for c in VERSION_COLUMNS]
-    with_prev = valid.select("empno", "load_stamp", "line_id", *VERSION_COLUMNS, *prev,
-                             F.row_number().over(w).alias("_rn"))
-    starts = with_prev.where((F.col("_rn") == 1) | _differs(VERSION_COLUMNS))
-    wv = Window.partitionBy("empno").orderBy("load_stamp", "line_id")
-    return starts.select(
+    base = valid.select("empno", "load_stamp", "line_id", *VERSION_COLUMNS)
+    with_prev = with_neighbour(base, "empno", "load_stamp", "line_id", VERSION_COLUMNS, "_prev_")
+    starts = with_prev.where(~F.col("_prev_exists") | _differs(VERSION_COLUMNS)).select(
+        "empno", "load_stamp", "line_id", *VERSION_COLUMNS
+    )
+    with_next = with_neighbour(starts, "empno", "load_stamp", "line_id", ["load_stamp"], "_next_", following=True)
+    return with_next.select(
         "empno",
         F.col("load_stamp").alias("valid_from"),
-        F.lead("load_stamp").over(wv).alias("valid_to"),
+        F.col("_next_load_stamp").alias("valid_to"),
         *VERSION_COLUMNS,
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def transfers(valid: DataFrame) -> DataFrame:
     """Lines whose deptno differs from the employee's previous line."""
-    w = _by_employee()
-    prev = F.lag("deptno").over(w)
-    return (
-        valid.select("empno", "load_stamp", "line_id", prev.alias("from_deptno"), F.col("deptno").alias("to_deptno"))
-        .where(F.col("from_deptno").isNotNull() & (F.col("from_deptno") != F.col("to_deptno")))
+    base = valid.select("empno", "load_stamp", "line_id", "deptno")
+    p = with_neighbour(base, "empno", "load_stamp", "line_id", ["deptno"], "_prev_")
+    return p.where(F.col("_prev_exists") & (F.col("_prev_deptno") != F.col("deptno"))).select(
+        "empno", "load_stamp", "line_id", F.col("_prev_deptno").alias("from_deptno"), F.col("deptno").alias("to_deptno")
     )
 
 
 def salary_changes(valid: DataFrame) -> DataFrame:
     """Lines whose salary differs from the employee's previous line, with the change in percent."""
-    w = _by_employee()
-    old = F.lag("sal").over(w)
-    changes = valid.select(
-        "line_id", "empno", "load_stamp", old.alias("old_sal"), F.col("sal").alias("new_sal")
-    ).where(F.col("old_sal").isNotNull() & (F.col("old_sal") != F.col("new_sal")))
+    base = valid.select("empno", "load_stamp", "line_id", "sal")
+    p = with_neighbour(base, "empno", "load_stamp", "line_id", ["sal"], "_prev_")
+    changes = p.where(F.col("_prev_exists") & (F.col("_prev_sal") != F.col("sal"))).select(
+        "line_id", "empno", "load_stamp", F.col("_prev_sal").alias("old_sal"), F.col("sal").alias("new_sal")
+    )
     pct = F.try_divide(
         F.lit(100.0) * (F.col("new_sal") - F.col("old_sal")).cast("double"),
         F.col("old_sal").cast("double"),

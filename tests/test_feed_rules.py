@@ -135,3 +135,27 @@ def test_merging_stamps_one_by_one_equals_one_load(spark):
         current = employees.merge_current(current, valid.where(F.col("load_stamp") == stamp))
     merged = sorted(tuple(r) for r in current.drop("line_id").collect())
     assert merged == at_once
+
+
+def test_neighbours_across_many_chunks_match_an_ordered_walk(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for line_id in range(1, 400):
+        empno = 7 if line_id % 3 else rng.choice([8, 9])  # employee 7 holds two thirds of the lines
+        stamp = f"2024010{rng.randint(1, 4)}0000"
+        rows.append((empno, stamp, line_id, rng.choice([None, 10, 20, 30])))
+    df = spark.createDataFrame(rows, "empno int, load_stamp string, line_id long, deptno int")
+    prev = employees.with_neighbour(df, "empno", "load_stamp", "line_id", ["deptno"], "_p_", chunk_ids=4)
+    nxt = employees.with_neighbour(df, "empno", "load_stamp", "line_id", ["deptno"], "_n_", following=True, chunk_ids=4)
+    got_prev = {r.line_id: (r._p_exists, r._p_deptno) for r in prev.collect()}
+    got_next = {r.line_id: (r._n_exists, r._n_deptno) for r in nxt.collect()}
+    want_prev, want_next = {}, {}
+    for e in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == e), key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            want_prev[r[2]] = (i > 0, seq[i - 1][3] if i > 0 else None)
+            want_next[r[2]] = (i < len(seq) - 1, seq[i + 1][3] if i < len(seq) - 1 else None)
+    assert got_prev == want_prev
+    assert got_next == want_next
