@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadsmith.jobs.feed_sql import TYPED_FEED_SQL
 from loadsmith.operators import employees
 from loadsmith.operators.joins import last_per_key
+from loadsmith.session import run_dir
 from loadsmith.sources import tables
 
 
@@ -21,8 +22,17 @@ SELECT line_id, empno, ename, job, mgr, hiredate, sal, comm, deptno FROM typed""
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Unusable feed lines with the first reason that applies."""
-    return employees.rejected_lines(tables.emp_lines(spark, root))
+    """Sort every feed line into a clean table (typed) or a quarantine table (with its reason).
+
+    Both tables come from one scan and one write; the result is the
+    quarantine table read back.
+    """
+    out = run_dir(spark, "quarantine_bad_lines")
+    lines = tables.emp_lines(spark, root)
+    employees.write_sorted_lines(lines, out)
+    schema = employees.classify_lines(lines).schema.add("outcome", "string")
+    back = spark.read.schema(schema).parquet(out)
+    return back.where(F.col("outcome") == "quarantine").select("line_id", "reason", "value")
 
 
 QUARANTINE_BAD_LINES_SQL = f"""WITH {TYPED_FEED_SQL}
@@ -34,8 +44,15 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_emp_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current employee table: one typed row per empno, the latest load winning."""
-    return employees.current_employees(_valid(spark, root))
+    """Current employee table: one typed row per empno, the latest load winning.
+
+    All stamps are merged into an empty table with the merge rule (greatest
+    load stamp, then line id), which gives the same table as merging them one
+    by one in any order; the stored table is read back.
+    """
+    out = run_dir(spark, "typed_emp_current")
+    employees.merge_current(None, _valid(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*employees.TYPED_COLUMNS, "load_stamp")
 
 
 TYPED_EMP_CURRENT_SQL = f"WITH {TYPED_FEED_SQL} SELECT * FROM current_emp"

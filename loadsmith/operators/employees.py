@@ -70,6 +70,18 @@ def rejected_lines(emp_lines: DataFrame) -> DataFrame:
     return rows_where(c, F.col("reason").isNotNull(), ["line_id", "reason", "value"])
 
 
+def write_sorted_lines(emp_lines: DataFrame, path: str) -> None:
+    """Write every line once into ``path/outcome=clean`` (typed) or ``path/outcome=quarantine``.
+
+    One scan and one write produce both tables: the outcome is a partition
+    column, so valid and failing lines land in their own folders.
+    """
+    c = classify_lines(emp_lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    c.write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
 def current_employees(valid: DataFrame) -> DataFrame:
     """One row per empno from valid lines: the latest load wins, then the greatest line_id."""
     latest = last_per_key(

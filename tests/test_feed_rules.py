@@ -159,3 +159,17 @@ def test_neighbours_across_many_chunks_match_an_ordered_walk(spark):
             want_next[r[2]] = (i < len(seq) - 1, seq[i + 1][3] if i < len(seq) - 1 else None)
     assert got_prev == want_prev
     assert got_next == want_next
+
+
+def test_sorted_lines_go_to_clean_or_quarantine_in_one_write(spark, scratch):
+    # Made-up feed lines: one valid, one header, one with a bad date.
+    rows = [
+        (1, "temp/202401010000/d=20240101/h=00/part-1.txt", 1, "5\tA\tCLERK\t\t1990-1-1\t10\t\t10"),
+        (2, "temp/202401010000/d=20240101/h=00/part-1.txt", 2, "empno\tename\tjob"),
+        (3, "temp/202401010000/d=20240101/h=00/part-1.txt", 3, "6\tB\tCLERK\t\t1990-2-30\t10\t\t10"),
+    ]
+    df = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no int, value string")
+    employees.write_sorted_lines(df, f"{scratch}/sorted")
+    back = spark.read.parquet(f"{scratch}/sorted")
+    got = sorted((r.line_id, r.outcome, r.reason) for r in back.collect())
+    assert got == [(1, "clean", None), (2, "quarantine", "header"), (3, "quarantine", "bad_value")]
