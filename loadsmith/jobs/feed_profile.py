@@ -16,6 +16,8 @@ from loadsmith.functions.sampling import in_hash_sample
 from loadsmith.jobs.feed_sql import FEED_LINES_SQL
 from loadsmith.operators import quality, skew
 from loadsmith.operators.joins import broadcast_if_small
+from loadsmith.session import run_dir
+from loadsmith.sinks.text import sink_overwrite_partitions
 from loadsmith.sources import tables
 
 SAMPLE_SEED = 42
@@ -249,6 +251,23 @@ SELECT deptno, n_sampled, n_sampled > 1.5 * (SELECT avg(n_sampled) FROM hist) AS
 
 
 def staged_load_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Validate each staged load, then load only the stamps that pass.
+
+    The report gives per load stamp its files and lines, whether every path
+    is well formed and whether every file is numbered 1..k.  Lines of the
+    accepted stamps are loaded into a table partitioned by stamp (replacing
+    those partitions); rejected stamps are not loaded.
+    """
+    report = validate_staged_loads(spark, root).checkpoint(eager=True)
+    accepted, _ = broadcast_if_small(report.where(F.col("paths_ok") & F.col("numbering_ok")).select("load_stamp"))
+    lines = tables.emp_lines(spark, root).withColumn("load_stamp", paths.load_stamp("file_path"))
+    sink_overwrite_partitions(
+        lines.join(accepted, "load_stamp", "left_semi"), run_dir(spark, "staged_load"), ["load_stamp"]
+    )
+    return report
+
+
+def validate_staged_loads(spark: SparkSession, root: str) -> DataFrame:
     """Per load stamp: files, lines, whether every path is well formed and every file numbered 1..k."""
     e = tables.emp_lines(spark, root)
     per_file = e.groupBy("file_path").agg(
