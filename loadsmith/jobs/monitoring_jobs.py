@@ -1,4 +1,4 @@
-"""Monitoring jobs added to the catalogue: skew over time and conflicting employee lines."""
+"""Monitoring jobs: skew of department keys over loads and conflicting employee lines."""
 
 from __future__ import annotations
 
