@@ -1,0 +1 @@
+"""Column expressions: feed line rules, typed parsing, path parts and hash sampling."""

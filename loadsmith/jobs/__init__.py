@@ -1,0 +1 @@
+"""One function per report or load, each taking (spark, folder of tables)."""

@@ -1,0 +1 @@
+"""Reusable DataFrame transformations behind the jobs."""

@@ -1,0 +1 @@
+"""Readers: parquet tables by name, text scans and file inventories."""
