@@ -78,7 +78,7 @@ def observe_completeness(df: DataFrame, sink, value: str = "value") -> dict:
     ``n_complete``.
     """
     p = with_feed_columns(df, value)
-    obs = Observation("feed_completeness")
+    obs = Observation()
     observed = p.observe(
         obs,
         F.count(F.lit(1)).alias("n_lines"),
