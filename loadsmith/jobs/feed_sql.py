@@ -1,4 +1,4 @@
-"""Shared SQL (DuckDB dialect) stating the feed rules, used by the reference queries.
+"""Shared SQL (DuckDB dialect) stating the feed rules, used by the SQL that checks each job.
 
 ``FEED_LINES_SQL`` is a common table expression ``feed`` over ``emp_lines``
 with the columns every feed rule needs: the line without one trailing
