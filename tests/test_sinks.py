@@ -115,3 +115,30 @@ def test_observed_counts_come_from_the_write_alone(spark, scratch):
     empty = spark.createDataFrame([], "value string")
     none = quality.observe_completeness(empty, lambda clean: sinks.sink_text_overwrite(clean, f"{scratch}/none"))
     assert (none["n_lines"], none["n_empty_fields"], none["n_complete"]) == (0, 0, 0)
+
+
+def test_one_pass_load_equals_loading_stamps_in_order(spark, scratch):
+    from loadsmith.jobs.layout_jobs import load_latest_per_partition
+
+    rows = [
+        ("l1", "202401010000", "10", "1981-2-20"),
+        ("l2", "202401010000", "20", None),
+        ("l3", "202401020000", "10", "1981-2-20"),
+        ("l4", "202401020000", "10", "1981-2-20"),
+        ("l5", "202401030000", None, None),
+        ("l6", "202401030000", "20", "1990-1-1"),
+        ("l7", "202401010000", "30", "2000-5-5"),
+    ]
+    df = spark.createDataFrame(rows, "value string, load_stamp string, deptno string, hiredate string")
+    keys = ["deptno", "hiredate"]
+    one_by_one = f"{scratch}/ordered"
+    for stamp in sorted({r[1] for r in rows}):
+        sinks.sink_overwrite_partitions(df.where(f"load_stamp = '{stamp}'"), one_by_one, keys)
+    one_pass = f"{scratch}/one_pass"
+    load_latest_per_partition(df, one_pass, keys)
+
+    def content(path):
+        return sorted(((r.deptno, r.hiredate, r.value) for r in sinks.read_partitioned_text(spark, path, keys).collect()), key=repr)
+
+    assert content(one_pass) == content(one_by_one)
+    assert ("10", "1981-2-20", "l1") not in content(one_pass)
