@@ -15,8 +15,7 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
 
 def manager_depth(spark: SparkSession, root: str) -> DataFrame:
     """Each current employee's level below the top of its management chain, and that top employee."""
-    cur = _current(spark, root)
-    return cur.join(hierarchy.depth_and_top(cur), "empno").select("empno", "mgr", "depth", "top_empno")
+    return hierarchy.depth_and_top(_current(spark, root)).select("empno", "mgr", "depth", "top_empno")
 
 
 def reporting_chain_size(spark: SparkSession, root: str) -> DataFrame:

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 
 def links(employees: DataFrame) -> DataFrame:
-    """(empno, parent): parent is mgr when mgr is a current employee's empno, else null."""
+    """(empno, mgr, parent): parent is mgr when mgr is a current employee's empno, else null."""
     ids = employees.select(F.col("empno").alias("_mgr_id"))
     return (
         employees.select("empno", "mgr")
         .join(ids, F.col("mgr") == F.col("_mgr_id"), "left")
-        .select("empno", F.col("_mgr_id").alias("parent"))
+        .select("empno", "mgr", F.col("_mgr_id").alias("parent"))
     )
 
 
@@ -33,7 +33,12 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def depth_and_top(employees: DataFrame) -> DataFrame:
-    """Per employee: depth (0 at the top) and the top employee reached; null for cycles.
+    """Per employee: mgr, depth (0 at the top) and the top employee reached; null for cycles."""
+    return _depths(_cut(links(employees)))
+
+
+def _depths(lk: DataFrame) -> DataFrame:
+    """Depth and top per employee from checkpointed links (empno, mgr, parent).
 
     State per unresolved employee: a pointer ``ptr`` to an ancestor and the
     distance ``dist`` to it.  A round resolves every employee whose pointer
@@ -42,7 +47,6 @@ def depth_and_top(employees: DataFrame) -> DataFrame:
     cycle: the unresolved employee nearest the top on any chain with a top
     would otherwise have resolved.
     """
-    lk = _cut(links(employees))
     resolved = _cut(
         lk.where(F.col("parent").isNull()).select(
             "empno", F.lit(0).alias("depth"), F.col("empno").alias("top_empno")
@@ -79,7 +83,7 @@ def depth_and_top(employees: DataFrame) -> DataFrame:
         known = known.unionByName(newly)
         todo = step.where(F.col("depth").isNull()).select("empno", "ptr", "dist")
     return lk.join(known, "empno", "left").select(
-        "empno", F.col("depth").cast("int").alias("depth"), F.col("top_empno").cast("int").alias("top_empno")
+        "empno", "mgr", F.col("depth").cast("int").alias("depth"), F.col("top_empno").cast("int").alias("top_empno")
     )
 
 
@@ -144,7 +148,7 @@ def reports(employees: DataFrame) -> DataFrame:
     direct = lk.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("empno")).agg(
         F.count(F.lit(1)).alias("n_direct")
     )
-    cycles = _cut(_cycles(lk, depth_and_top(employees)))
+    cycles = _cut(_cycles(lk, _depths(lk)))
     on_cycle = cycles.where("on_cycle").select("empno", F.lit(True).alias("_on_cycle"))
     forest = _cut(
         lk.join(on_cycle, "empno", "left").select(
