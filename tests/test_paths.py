@@ -62,3 +62,24 @@ def test_stamp_time_is_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [int(dt.datetime(2024, 1, 5, 20, 25, tzinfo=dt.timezone.utc).timestamp()), None, None]
+
+
+def test_scan_lines_with_position_keeps_every_line(spark, scratch):
+    import os
+
+    from loadsmith.sources.text import scan_lines_with_position
+
+    root = f"{scratch}/staged"
+    os.makedirs(f"{root}/temp/202401010000/d=20240101/h=00")
+    # Made-up staged files: CRLF endings, an empty line, non-ASCII text, no final newline.
+    with open(f"{root}/temp/202401010000/d=20240101/h=00/part-1.txt", "wb") as fh:
+        fh.write("a\tb\r\n\n林东\tx\nlast".encode("utf-8"))
+    with open(f"{root}/temp/202401010000/d=20240101/h=00/part-2.txt", "wb") as fh:
+        fh.write(b"only\n")
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.value) for r in scan_lines_with_position(spark, root).collect())
+    assert got == [
+        ("part-1.txt", 1, "a\tb"), ("part-1.txt", 2, ""), ("part-1.txt", 3, "林东\tx"), ("part-1.txt", 4, "last"),
+        ("part-2.txt", 1, "only"),
+    ]
+    assert {r.file_path for r in scan_lines_with_position(spark, root).collect()} == {
+        "temp/202401010000/d=20240101/h=00/part-1.txt", "temp/202401010000/d=20240101/h=00/part-2.txt"}
