@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder, so that later steps survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from loadsmith.session import run_dir
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame as Parquet below ``spark.checkpoint.dir`` and read it back.
+
+    Unlike a cache it needs no executor to stay alive, and unlike ``checkpoint()``
+    it computes the DataFrame once.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
