@@ -12,6 +12,7 @@ by loopy message passing.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,7 @@ MIN_PROBABILITY = 0.9
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _MAILBOX = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+_MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -42,14 +44,8 @@ def _emails(text: str) -> Iterator[Span]:
     done, at = 0, text.find("@")
     while at >= 0:
         low = at
-        while low > done and (low - done > 64 or low == at):  # read backwards in steps, so long texts stay cheap
-            step = max(done, low - 64)
-            found = _MAILBOX.search(text, step, low)
-            if not found:
-                break
-            low = found.start()
-            if low > step:
-                break
+        while low > done and text[low - 1] in _MAILBOX_CHARACTERS:
+            low -= 1
         if low < at and (found := _DOMAIN.match(text, at)):
             yield low, found.end(), 0
             done = found.end()
@@ -134,16 +130,21 @@ class Field(NamedTuple):
 def fit(texts: list[str]) -> Field:
     """Estimate every potential from the counts of its own piece.
 
-    A link between repeated tokens mostly joins equal labels; what patterns
-    leave unlabelled counts half, since it may be what they missed.
+    A link between repeated tokens mostly joins equal labels.  What patterns leave
+    unlabelled may be what they missed: such a token counts half, and not at all
+    if it repeats a labelled one.
     """
     nodes = [_nodes(t, pattern_spans(t)) for t in texts]
     size = len(KINDS) + 1
     unary, pairs = np.full((_FEATURES, size), 0.1), np.full((2, size, size), 0.1)
     labels = np.array([x for n in nodes for x in n.labels], np.int64)
     features = np.array([x for n in nodes for x in n.features], np.int64)
-    np.add.at(unary, (features, labels), np.where(labels > 0, 1.0, 0.5))
     links = _links(nodes)
+    one_sided = (links[:, 2] == 1) & ((labels[links[:, 0]] > 0) != (labels[links[:, 1]] > 0))
+    weight = np.where(labels > 0, 1.0, 0.5)
+    weight[[x for x in links[one_sided, :2].ravel() if not labels[x]]] = 0
+    np.add.at(unary, (features, labels), weight)
+    links = links[~one_sided]
     np.add.at(pairs, (links[:, 2], labels[links[:, 0]], labels[links[:, 1]]), 1.0)
     pairs[1] += np.eye(size) * (10 + pairs[1].sum() / size)
     pairs += pairs.transpose(0, 2, 1)
