@@ -10,6 +10,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,20 +29,21 @@ def line_text(value: str | Column = "value") -> Column:
     return F.when(v.endswith("\r"), F.left(v, F.length(v) - 1)).otherwise(v)
 
 
-def split_fields(line: str | Column, keep_trailing: bool = False) -> Column:
-    """Split a line on tabs.
+def split_fields(line: str | Column, keep_trailing: bool = False, sep: str = "\t") -> Column:
+    """Split a line on a separator (tabs by default).
 
     With ``keep_trailing=False`` trailing empty fields are dropped, as Java's
     ``split`` does; ``keep_trailing=True`` keeps every field.
     """
     ln = _col(line)
+    literal = re.escape(sep)
     if keep_trailing:
-        return F.split(ln, "\t", -1)
-    stripped = F.rtrim(ln, F.lit("\t"))
+        return F.split(ln, literal, -1)
+    stripped = F.rtrim(ln, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(ln, f"(?:{literal})+$", "")
     return (
         F.when(ln == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, "\t", -1))
+        .otherwise(F.split(stripped, literal, -1))
     )
 
 
@@ -88,13 +91,7 @@ def parse_delimited(df, schema=None, sep: str = "\t", keep_trailing: bool = Fals
     interpreted.  The stored line stays in ``value``.
     """
     line = line_text(value)
-    if sep == "\t":
-        fields = split_fields(line, keep_trailing)
-    else:
-        import re
-
-        fields = F.split(line, re.escape(sep), -1)
-    out = df.withColumn("fields", fields)
+    out = df.withColumn("fields", split_fields(line, keep_trailing, sep))
     for i, (name, dtype) in enumerate(schema or [], start=1):
         out = out.withColumn(name, F.nullif(field("fields", i), F.lit("")).try_cast(dtype))
     return out

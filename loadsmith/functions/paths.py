@@ -26,6 +26,14 @@ def load_stamp(path: str | Column = "file_path") -> Column:
     return segment(path, 2)
 
 
+def plain_path(path: str | Column) -> Column:
+    """A path as the file system knows it, from the percent-encoded form of ``_metadata.file_path``.
+
+    A plus sign stands for itself there, while URL decoding would make it a space.
+    """
+    return F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
+
+
 def file_name(path: str | Column) -> Column:
     """Last path segment."""
     return F.substring_index(_col(path), "/", -1)

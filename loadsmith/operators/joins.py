@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side with more rows than this is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+# A lookup side whose rows take more bytes than this is joined by shuffle instead of broadcast.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
@@ -31,24 +31,36 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Co
     return df.groupBy(*keys).agg(picked).select(*keys, "_last.*")
 
 
-def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``small`` for broadcast after checking its row count; returns the frame and the decision."""
-    n = small.count()
-    if n <= max_rows:
+def broadcast_if_small(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """Mark ``small`` for broadcast after checking the bytes of its rows; returns the frame and the decision."""
+    row = F.octet_length(F.to_json(F.struct(*small.columns))) + 32
+    held = small.agg(F.sum(row)).first()[0] or 0
+    if held <= max_bytes:
         return F.broadcast(small), True
     return small, False
 
 
 def join_broadcast_lookup(
-    fact: DataFrame, lookup: DataFrame, on: Sequence[str], max_rows: int = BROADCAST_MAX_ROWS
+    fact: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    order_by: Sequence[str | Column] | None = None,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
-    """Map-side inner equi-join of ``fact`` to a key-unique ``lookup``.
+    """Map-side inner equi-join of ``fact`` to a lookup, with at most one match per fact row.
+
+    ``order_by`` collapses repeated keys to their last row; without it a
+    repeated key raises a ``ValueError``.
 
     The lookup is sent whole to every task when its checked size allows;
-    above ``max_rows`` the same join runs as a shuffle join, so the result
+    above ``max_bytes`` the same join runs as a shuffle join, so the result
     never depends on the size.
     """
-    side, _ = broadcast_if_small(lookup, max_rows)
+    if order_by is not None:
+        lookup = last_per_key(lookup, on, order_by)
+    elif not lookup.dropna(subset=list(on)).groupBy(*on).count().where("count > 1").isEmpty():
+        raise ValueError(f"the lookup repeats keys of {', '.join(on)}; pass order_by to keep the last row of each")
+    side, _ = broadcast_if_small(lookup, max_bytes)
     return fact.join(side, on=list(on), how="inner")
 
 

@@ -59,7 +59,7 @@ def apply_journal(fs: FileSystem, journal: dict, resuming: bool = False) -> None
     else:
         fs.delete_all(journal.get("replace", []))
     fs.rename_all(moves)
-    fs.delete_all(journal.get("remove", []))
+    fs.delete_all(journal.get("remove", []), must_exist=not resuming)
 
 
 def commit_journal(fs: FileSystem, run: str, journal: dict) -> None:

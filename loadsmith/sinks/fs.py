@@ -67,6 +67,18 @@ class FileSystem:
             out.append(FileEntry(st.getPath().toString(), int(st.getLen())))
         return out
 
+    def empty_files(self, root: str) -> list[str]:
+        """Paths of the visible zero-byte files below ``root``, which Spark's readers leave out."""
+        it = self._fs.listFiles(self._path(root), True)
+        start, out = len(self.qualify(root).rstrip("/")) + 1, []
+        while it.hasNext():
+            st = it.next()
+            if st.getLen() == 0:
+                path = st.getPath().toString()
+                if not any(part[:1] in ("_", ".") for part in path[start:].split("/")):
+                    out.append(path)
+        return out
+
     def rename(self, src: str, dst: str, make_parent: bool = True) -> None:
         if make_parent:
             parent = self._path(dst).getParent()
@@ -75,9 +87,9 @@ class FileSystem:
         if not self._fs.rename(self._path(src), self._path(dst)):
             raise OSError(f"rename failed: {src} -> {dst}")
 
-    def delete(self, p: str, recursive: bool = False) -> None:
-        """Remove a path; a missing path is not an error (the file system reports failures by raising)."""
-        self._fs.delete(self._path(p), recursive)
+    def delete(self, p: str, recursive: bool = False) -> bool:
+        """Remove a path; False if there was none (the file system reports failures by raising)."""
+        return bool(self._fs.delete(self._path(p), recursive))
 
     def write_text(self, p: str, text: str) -> None:
         """Write a small text file (a journal) in one call, replacing any old one."""
@@ -112,12 +124,15 @@ class FileSystem:
             list(pool.map(lambda d: self._fs.mkdirs(self._path(d)), parents))
             list(pool.map(lambda m: self.rename(m[0], m[1], make_parent=False), moves))
 
-    def delete_all(self, paths: Iterable[str]) -> None:
+    def delete_all(self, paths: Iterable[str], must_exist: bool = False) -> None:
+        """Remove many files; with ``must_exist`` an absent one raises."""
         paths = list(paths)
         if not paths:
             return
         with ThreadPoolExecutor(max_workers=min(RENAME_THREADS, len(paths))) as pool:
-            list(pool.map(self.delete, paths))
+            found = list(pool.map(self.delete, paths))
+        if must_exist and not all(found):
+            raise FileNotFoundError(f"{found.count(False)} files to remove are absent, such as {paths[found.index(False)]}")
 
 
 def list_data_files(spark: SparkSession, root: str | list[str]) -> list[FileEntry]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +17,18 @@ def scan_file_inventory(spark: SparkSession, root: str, glob: str | None = "part
     Listing runs through Spark's file index (in parallel for many folders)
     and only the path and length of each file are read, never its bytes.
     Markers and hidden files (``_SUCCESS``, ``.crc``) are left out; ``glob``
-    filters file names.  Zero-byte files are not listed by this source.
+    filters file names.  Zero-byte files are listed by the file system, since
+    Spark's file index leaves them out.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    prefix = FileSystem(spark, root).qualify(root).rstrip("/") + "/"
+    fs = FileSystem(spark, root)
+    prefix = fs.qualify(root).rstrip("/") + "/"
+    empty = [(path, 0) for path in fs.empty_files(root) if not glob or fnmatchcase(path.rsplit("/", 1)[-1], glob)]
+    found = reader.load(root).select("path", "length").union(spark.createDataFrame(empty, "path string, length long"))
     p = F.col("path")
     rel = F.when(p.startswith(prefix), F.substr(p, F.lit(len(prefix) + 1))).otherwise(p)
-    return reader.load(root).select(
+    return found.select(
         paths.directory(rel).alias("partition"), "path", paths.file_name(p).alias("name"), "length"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.functions.feed import line_text
+from loadsmith.functions.paths import plain_path
 from loadsmith.sinks.fs import FileSystem
 
 
@@ -22,7 +23,7 @@ def scan_text(
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(paths if isinstance(paths, list) else [paths])
     if with_path:
-        df = df.select("value", F.col("_metadata.file_path").alias("path"))
+        df = df.select("value", plain_path("_metadata.file_path").alias("path"))
     return df
 
 
@@ -41,7 +42,7 @@ def scan_lines_with_position(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.load(root).select(
-        F.col("value").alias("content"), F.col("_metadata.file_path").alias("abs_path")
+        F.col("value").alias("content"), plain_path("_metadata.file_path").alias("abs_path")
     )
     parts = F.split(F.col("content"), "\n", -1)
     lines = F.when(
