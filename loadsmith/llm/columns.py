@@ -65,6 +65,18 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def hash_sample(df: DataFrame, col: str, size: int) -> DataFrame:
+    """The ``size`` distinct values of a text column with the smallest hashes, as a table of that column.
+
+    The choice is made among the hashes, so no task gathers more texts than the
+    sample holds.  Nulls are never picked.
+    """
+    key = F.xxhash64(col)
+    rows = df.select(col).where(F.col(col).isNotNull())
+    last = rows.select(key.alias("key")).distinct().orderBy("key").limit(size).agg(F.max("key")).first()[0]
+    return rows.where(key <= F.lit(last)).groupBy(key.alias("__key")).agg(F.any_value(col).alias(col)).drop("__key")
+
+
 def send_if_small(df: DataFrame, row_bytes: Column | int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a table for a broadcast join if its rows take at most ``limit`` bytes; else it is shuffled."""
     width = F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes

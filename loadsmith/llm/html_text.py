@@ -24,6 +24,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsmith.llm.columns import hash_sample
+
 #: Pages that the trees are fitted on, picked by a hash, and the longest of them.
 TRAIN_PAGES = 600
 TRAIN_CHARS = 50_000
@@ -162,7 +164,8 @@ def train(pages: DataFrame, html_col: str = "html") -> Trees | None:
                     yield pa.RecordBatch.from_arrays([pa.array(list(features)), pa.array(kept.astype(np.float64))], ["features", "label"])
 
     marked = pages.select(F.col(html_col).alias("html")).where((F.length("html") <= TRAIN_CHARS) & F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sample = marked.orderBy(F.xxhash64("html")).limit(TRAIN_PAGES).mapInArrow(nodes, "features array<double>, label double")
+    picked = hash_sample(marked, "html", TRAIN_PAGES).repartition(1).sortWithinPartitions("html")  # a fixed order gives fixed trees
+    sample = picked.mapInArrow(nodes, "features array<double>, label double")
     rows = sample.select(array_to_vector("features").alias("features"), "label").cache()
     try:
         if rows.agg(F.count_distinct("label")).first()[0] < 2:

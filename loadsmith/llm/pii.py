@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsmith.llm.columns import hash_sample
+
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the field's potentials are estimated from.
 TRAIN_DOCS = 2000
@@ -181,7 +183,7 @@ def infer(field: Field, texts: list[Nodes]) -> np.ndarray:
 def train(docs: DataFrame, text_col: str = "text") -> Field:
     """Fit on at most ``TRAIN_DOCS`` texts that hold a digit or an @, picked by a hash."""
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
-    return fit(texts.orderBy(F.xxhash64("text")).limit(TRAIN_DOCS).toArrow()["text"].to_pylist())
+    return fit(sorted(hash_sample(texts, "text", TRAIN_DOCS).toArrow()["text"].to_pylist()))
 
 
 def _all_spans(texts: list[str], field: Field) -> Iterator[tuple[list[Span], list[Span]]]:
