@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +43,19 @@ def stamp_line_counts(emp_lines: DataFrame) -> DataFrame:
     )
 
 
-def stamps_needing_reload(spark: SparkSession, root: str) -> DataFrame:
+def last_successful_ends(load_runs: DataFrame) -> DataFrame:
+    """Per stamp with a successful load: when the last one ended."""
+    done = load_runs.where((F.col("job") == LOAD_JOB) & (F.col("status") == runs.SUCCEEDED))
+    return done.groupBy("load_stamp").agg(F.max("ended_at").alias("last_ok_end"))
+
+
+def stamps_needing_reload(emp_lines: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Stamps with lines received after their last successful load."""
-    ok = (
-        tables.load_runs(spark, root)
-        .where((F.col("job") == LOAD_JOB) & (F.col("status") == runs.SUCCEEDED))
-        .groupBy("load_stamp")
-        .agg(F.max("ended_at").alias("last_ok_end"))
-    )
-    lines = tables.emp_lines(spark, root).select(
-        paths.load_stamp("file_path").alias("load_stamp"), "received_at"
-    )
-    joined = lines.join(ok, "load_stamp")
+    lines = emp_lines.select(paths.load_stamp("file_path").alias("load_stamp"), "received_at")
     late = F.col("received_at") > F.col("last_ok_end")
     return (
-        joined.groupBy("load_stamp", "last_ok_end")
+        lines.join(last_successful_ends(load_runs), "load_stamp")
+        .groupBy("load_stamp", "last_ok_end")
         .agg(F.count_if(late).alias("n_late"), F.count(F.lit(1)).alias("n_lines"))
         .where(F.col("n_late") > 0)
     )
@@ -94,27 +94,29 @@ SELECT s.load_stamp, s.n_lines, l.attempt AS last_attempt, l.status AS last_stat
 FROM stamps s LEFT JOIN (SELECT * FROM last WHERE job = 'load') l USING (load_stamp)"""
 
 
-def reload_stamps(lines: DataFrame, stamps: DataFrame, table: str, log: str, prior: DataFrame | None = None) -> None:
+def write_stamps(lines: DataFrame, table: str) -> None:
+    """Load lines into a table partitioned by ``load_stamp``; the stamps among them are replaced, others stay."""
+    sink_overwrite_partitions(lines.withColumn("load_stamp", paths.load_stamp("file_path")), table, ["load_stamp"])
+
+
+def reload_stamps(lines: DataFrame, stamps: DataFrame, load_runs: DataFrame, table: str, log: str) -> None:
     """Reload whole stamps into a table partitioned by ``load_stamp`` and log one new attempt each.
 
     Each stamp's partition is replaced by all its lines (dynamic partition
     overwrite), so reloading a stamp twice leaves the same table.  The new
-    attempt numbers follow ``prior`` (load_stamp, last_attempt) when given.
+    attempts are appended to ``log``, numbered after those in ``load_runs``.
     """
-    keyed = lines.withColumn("load_stamp", paths.load_stamp("file_path"))
-    chosen = keyed.join(stamps.select("load_stamp"), "load_stamp", "left_semi")
-    sink_overwrite_partitions(chosen, table, ["load_stamp"])
-    attempts = stamps.select("load_stamp")
-    if prior is not None:
-        attempts = attempts.join(prior.select("load_stamp", "last_attempt"), "load_stamp", "left")
-    else:
-        attempts = attempts.withColumn("last_attempt", F.lit(None).cast("int"))
+    started = F.lit(datetime.now(UTC))
+    chosen = stamps.select("load_stamp")
+    write_stamps(lines.join(chosen, paths.load_stamp("file_path") == F.col("load_stamp"), "left_semi"), table)
+    before = load_runs.where(F.col("job") == LOAD_JOB).groupBy("load_stamp").agg(F.max("attempt").alias("last"))
     (
-        attempts.select(
+        chosen.join(before, "load_stamp", "left")
+        .select(
             F.lit(LOAD_JOB).alias("job"),
             "load_stamp",
-            (F.coalesce(F.col("last_attempt"), F.lit(0)) + 1).cast("int").alias("attempt"),
-            F.current_timestamp().alias("started_at"),
+            (F.coalesce(F.col("last"), F.lit(0)) + 1).cast("int").alias("attempt"),
+            started.alias("started_at"),
             F.current_timestamp().alias("ended_at"),
             F.lit(runs.SUCCEEDED).alias("status"),
         )
@@ -123,25 +125,42 @@ def reload_stamps(lines: DataFrame, stamps: DataFrame, table: str, log: str, pri
     )
 
 
-def load_restart_plan(spark: SparkSession, root: str) -> DataFrame:
-    """Stamps to load again after a stop, decided from the run log; the flagged stamps are reloaded.
+def restart_loads(lines: DataFrame, load_runs: DataFrame, out: str) -> DataFrame:
+    """Finish an interrupted series of loads in ``out/table``; the restart plan.
 
-    A stamp needs a reload when it has no load run or its last attempt did
-    not succeed.  Each flagged stamp is reloaded whole into a table
-    partitioned by stamp and a new attempt is appended to a run log, both in
-    a fresh folder.
+    The table first gets the stamps whose last attempt succeeded, as the stop
+    left it.  Then the flagged stamps are loaded, with a new attempt each in
+    ``out/runs``, and the table equals that of a series that never stopped.
     """
-    out = run_dir(spark, "load_restart_plan")
-    lines = tables.emp_lines(spark, root)
-    plan = restart_plan(lines, tables.load_runs(spark, root)).checkpoint(eager=True)
-    flagged = plan.where(F.col("reload"))
-    reload_stamps(lines, flagged, f"{out}/table", f"{out}/runs", prior=flagged)
+    plan = restart_plan(lines, load_runs).checkpoint(eager=True)
+    done = plan.where(~F.col("reload"))
+    write_stamps(lines.join(done, paths.load_stamp("file_path") == F.col("load_stamp"), "left_semi"), f"{out}/table")
+    reload_stamps(lines, plan.where("reload"), load_runs, f"{out}/table", f"{out}/runs")
     return plan
 
 
+def reload_late_stamps(lines: DataFrame, load_runs: DataFrame, out: str) -> DataFrame:
+    """Bring stamps with late lines up to date in ``out/table``; the reloaded stamps.
+
+    The table first gets what the successful loads found: the lines received
+    until the last of them ended.  Stamps with later lines are then replaced whole.
+    """
+    late = stamps_needing_reload(lines, load_runs).checkpoint(eager=True)
+    ends = last_successful_ends(load_runs)
+    seen = (paths.load_stamp("file_path") == F.col("load_stamp")) & (F.col("received_at") <= F.col("last_ok_end"))
+    write_stamps(lines.join(ends, seen, "left_semi"), f"{out}/table")
+    reload_stamps(lines, late, load_runs, f"{out}/table", f"{out}/runs")
+    return late
+
+
+def load_restart_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Stamps to load again after a stop, decided from the run log; the flagged stamps are loaded.
+
+    A stamp needs a reload when it has no load run or its last attempt did not succeed.
+    """
+    return restart_loads(tables.emp_lines(spark, root), tables.load_runs(spark, root), run_dir(spark, "load_restart_plan"))
+
+
 def late_stamp_reloads(spark: SparkSession, root: str) -> DataFrame:
-    """Stamps with lines received after their last successful load, each reloaded whole into a fresh table."""
-    out = run_dir(spark, "late_stamp_reloads")
-    result = stamps_needing_reload(spark, root).checkpoint(eager=True)
-    reload_stamps(tables.emp_lines(spark, root), result, f"{out}/table", f"{out}/runs")
-    return result
+    """Stamps with lines received after their last successful load, each reloaded whole."""
+    return reload_late_stamps(tables.emp_lines(spark, root), tables.load_runs(spark, root), run_dir(spark, "late_stamp_reloads"))
