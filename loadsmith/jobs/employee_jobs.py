@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadsmith.jobs.feed_sql import TYPED_FEED_SQL
 from loadsmith.operators import employees
 from loadsmith.operators.joins import last_per_key
-from loadsmith.session import run_dir
+from loadsmith.session import materialize, run_dir
 from loadsmith.sources import tables
 
 
@@ -60,7 +60,7 @@ TYPED_EMP_CURRENT_SQL = f"WITH {TYPED_FEED_SQL} SELECT * FROM current_emp"
 
 def emp_history_versions(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals of each employee's attribute versions over load stamps."""
-    return employees.history_versions(_valid(spark, root))
+    return employees.history_versions(materialize(_valid(spark, root), "valid-lines"))
 
 
 EMP_HISTORY_VERSIONS_SQL = f"""WITH {TYPED_FEED_SQL},
@@ -87,7 +87,7 @@ FROM starts"""
 
 def emp_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Department moves of employees between consecutive lines."""
-    return employees.transfers(_valid(spark, root))
+    return employees.transfers(materialize(_valid(spark, root).select("empno", "load_stamp", "line_id", "deptno"), "valid-lines"))
 
 
 EMP_TRANSFERS_SQL = f"""WITH {TYPED_FEED_SQL}
@@ -100,7 +100,7 @@ SELECT empno, load_stamp, line_id, from_deptno, to_deptno FROM (
 
 def salary_changes(spark: SparkSession, root: str) -> DataFrame:
     """Salary changes between consecutive lines of an employee, with the change in percent."""
-    return employees.salary_changes(_valid(spark, root))
+    return employees.salary_changes(materialize(_valid(spark, root).select("empno", "load_stamp", "line_id", "sal"), "valid-lines"))
 
 
 SALARY_CHANGES_SQL = f"""WITH {TYPED_FEED_SQL}

@@ -222,12 +222,8 @@ WHERE {_SAMPLE_BUCKET} < floor(0.3 * 4294967296)::UBIGINT"""
 
 def hot_cold_split(spark: SparkSession, root: str) -> DataFrame:
     """Tag each line as on the hot-department side or the rest; every line lands on one side."""
-    f = _feed(spark, root)
-    hot, cold = skew.split_by_keys(f, "deptno", list(HOT_DEPTS))
-    return skew.union_all(
-        hot.select("line_id", F.lit("hot").alias("side")),
-        cold.select("line_id", F.lit("cold").alias("side")),
-    )
+    side = F.when(skew.has_key_in("deptno", HOT_DEPTS), F.lit("hot")).otherwise(F.lit("cold"))
+    return _feed(spark, root).select("line_id", side.alias("side"))
 
 
 HOT_COLD_SPLIT_SQL = f"""WITH {FEED_LINES_SQL}

@@ -135,13 +135,13 @@ def schooling_orphans(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("norm_id").isNotNull())
         .distinct()
     )
-    known = recs.join(feed_ids, "norm_id", "left_semi").select("rec_id")
     reason = (
         F.when(F.col("emp_id").isNull(), F.lit("null_id"))
         .when(F.col("norm_id").isNull(), F.lit("bad_id"))
         .otherwise(F.lit("unknown_id"))
     )
-    return recs.join(known, "rec_id", "left_anti").select("rec_id", "emp_id", reason.alias("reason"))
+    # A null number matches nothing, so its record stays.
+    return recs.join(feed_ids, "norm_id", "left_anti").select("rec_id", "emp_id", reason.alias("reason"))
 
 
 SCHOOLING_ORPHANS_SQL = f"""WITH {FEED_LINES_SQL},

@@ -41,6 +41,17 @@ def test_no_python_udf_in_plans(spark, data_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_hot_cold_split_scans_the_feed_once(spark, data_dir):
+    assert _plan(feed_profile.hot_cold_split(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == 1
+
+
+def test_history_reads_stored_lines_instead_of_parsing_the_feed_again(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job in (employee_jobs.emp_history_versions, employee_jobs.emp_transfers, employee_jobs.salary_changes):
+        plan = _plan(job(spark, root))
+        assert "emp_lines.parquet" not in plan and "split(" not in plan
+
+
 def test_compaction_reads_gzip_small_files(spark, scratch):
     root = f"{scratch}/tree"
     os.makedirs(f"{root}/minute=5")
