@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadsmith.llm import decontamination, jaccard, mixing, pii, toxicity
 from loadsmith.llm.columns import free_name, send_if_small
-from loadsmith.llm.storage import materialize
+from loadsmith.session import materialize
 from loadsmith.sources.tables import read_table
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsmith.llm.storage import materialize
+from loadsmith.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

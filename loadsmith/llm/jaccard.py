@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsmith.llm.components import connected_components
-from loadsmith.llm.storage import materialize
+from loadsmith.session import materialize
 from loadsmith.llm.tokens import row_groups, shingles, split_words
 
 #: Words in a shingle, and the similarity in percent from which documents link.

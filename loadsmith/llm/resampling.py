@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsmith.llm.columns import send_if_small
-from loadsmith.llm.storage import materialize
+from loadsmith.session import materialize
 from loadsmith.llm.tokens import row_groups, shingles, split_words
 
 #: Places that unigrams and bigrams are hashed to.
