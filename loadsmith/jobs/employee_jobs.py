@@ -161,3 +161,35 @@ SELECT c.deptno, n.dname, count(*)::BIGINT AS headcount, sum(sal)::DECIMAL(17,2)
        coalesce(sum(comm), 0)::DECIMAL(17,2) AS total_comm, max(sal) AS max_sal
 FROM current_emp c LEFT JOIN names n ON c.deptno = n.deptno
 GROUP BY c.deptno, n.dname"""
+
+
+def daily_dept_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount, pay, arrivals and departures of every department, day by day, as the loads reported them."""
+    states = materialize(employees.daily_states(_valid(spark, root)), "daily-states")
+    return employees.daily_headcount(states, states.agg(F.max("day")).first()[0])
+
+
+DAILY_DEPT_HEADCOUNT_SQL = f"""WITH {TYPED_FEED_SQL},
+days AS (
+    SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS day
+    FROM (SELECT strptime(left(load_stamp, 8), '%Y%m%d') AS d FROM valid)
+),
+state AS (
+    SELECT day, empno, arg_max(deptno, load_stamp || printf('%020d', line_id)) AS deptno,
+           arg_max(sal, load_stamp || printf('%020d', line_id)) AS sal
+    FROM days JOIN valid ON strptime(left(load_stamp, 8), '%Y%m%d')::DATE <= day
+    GROUP BY day, empno
+),
+pairs AS (
+    SELECT coalesce(t.day, y.day + 1) AS day, t.deptno AS now_in, y.deptno AS was_in, t.sal
+    FROM state t FULL JOIN state y ON t.empno = y.empno AND t.day = y.day + 1
+    WHERE t.day IS NOT NULL
+),
+sides AS (
+    SELECT day, now_in AS deptno, 1 AS here, sal, (was_in IS DISTINCT FROM now_in)::INT AS joined, 0 AS gone FROM pairs
+    UNION ALL
+    SELECT day, was_in, 0, 0, 0, (was_in <> now_in)::INT FROM pairs WHERE was_in IS NOT NULL
+)
+SELECT day, deptno, sum(here)::BIGINT AS headcount, sum(sal)::DECIMAL(17,2) AS total_sal,
+       sum(joined)::BIGINT AS n_joined, sum(gone)::BIGINT AS n_left
+FROM sides GROUP BY day, deptno"""

@@ -254,7 +254,7 @@ def staged_load_validation(spark: SparkSession, root: str) -> DataFrame:
     accepted stamps are loaded into a table partitioned by stamp (replacing
     those partitions); rejected stamps are not loaded.
     """
-    report = validate_staged_loads(spark, root).checkpoint(eager=True)
+    report = validate_staged_loads(tables.emp_lines(spark, root)).checkpoint(eager=True)
     accepted, _ = broadcast_if_small(report.where(F.col("paths_ok") & F.col("numbering_ok")).select("load_stamp"))
     lines = tables.emp_lines(spark, root).withColumn("load_stamp", paths.load_stamp("file_path"))
     sink_overwrite_partitions(
@@ -263,10 +263,9 @@ def staged_load_validation(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def validate_staged_loads(spark: SparkSession, root: str) -> DataFrame:
+def validate_staged_loads(emp_lines: DataFrame) -> DataFrame:
     """Per load stamp: files, lines, whether every path is well formed and every file numbered 1..k."""
-    e = tables.emp_lines(spark, root)
-    per_file = e.groupBy("file_path").agg(
+    per_file = emp_lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("line_no").alias("lo"),
         F.max("line_no").alias("hi"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsmith.functions import feed
+from loadsmith.functions import feed, paths
 from loadsmith.jobs.employee_jobs import current_dept_versions
 from loadsmith.jobs.feed_sql import FEED_LINES_SQL, TYPED_FEED_SQL
 from loadsmith.operators import employees, quality, schooling as school_ops
-from loadsmith.operators.joins import join_broadcast_lookup, join_shuffle_inner
+from loadsmith.operators.joins import join_as_of, join_broadcast_lookup, join_shuffle_inner
 from loadsmith.sources import tables
 
 _CURRENT_DEPT_SQL = """
@@ -68,6 +68,34 @@ DEPT_LOOKUP_JOIN_SQL = f"""WITH {FEED_LINES_SQL}, {_CURRENT_DEPT_SQL}
 SELECT f.line_id, f.deptno, d.dname, d.loc FROM feed f JOIN current_dept d ON f.deptno = d.deptno"""
 
 
+def dept_names_at_load(spark: SparkSession, root: str) -> DataFrame:
+    """Each feed line with its department's version at the time of the load, not today's."""
+    lines = quality.with_feed_columns(tables.emp_lines(spark, root)).select(
+        "line_id",
+        feed.key_field("fields", 8).alias("deptno"),
+        paths.stamp_time(paths.load_stamp("file_path")).alias("load_time"),
+    )
+    versions = tables.dept_versions(spark, root).select("deptno", "changed_at", "change_id", "dname", "loc")
+    named = join_as_of(
+        lines.where(F.col("deptno").isNotNull()), versions, ["deptno"], "load_time", "changed_at", ["change_id"]
+    )
+    return named.select("line_id", "deptno", "change_id", "dname", "loc")
+
+
+DEPT_NAMES_AT_LOAD_SQL = f"""WITH {FEED_LINES_SQL},
+loads AS (
+    SELECT DISTINCT deptno, load_stamp, strptime(load_stamp, '%Y%m%d%H%M') AS load_time FROM feed WHERE deptno IS NOT NULL
+),
+in_force AS (
+    SELECT l.deptno, l.load_stamp, v.change_id, v.dname, v.loc,
+           row_number() OVER (PARTITION BY l.deptno, l.load_stamp ORDER BY v.changed_at DESC, v.change_id DESC) AS rn
+    FROM loads l JOIN dept_versions v ON v.deptno = l.deptno AND v.changed_at::TIMESTAMP <= l.load_time
+)
+SELECT f.line_id, f.deptno, i.change_id, i.dname, i.loc
+FROM feed f LEFT JOIN in_force i ON f.deptno = i.deptno AND f.load_stamp = i.load_stamp AND i.rn = 1
+WHERE f.deptno IS NOT NULL"""
+
+
 def joined_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The department lookup join rendered as ``empno,deptno,dname,loc`` with empty text for nulls."""
     j = _dept_join(spark, root)

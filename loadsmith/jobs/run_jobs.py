@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.functions import paths
+from loadsmith.jobs.feed_profile import validate_staged_loads
+from loadsmith.jobs.feed_sql import TYPED_FEED_SQL
 from loadsmith.operators import runs
+from loadsmith.plans import cleanup, ledger
 from loadsmith.session import run_dir
 from loadsmith.sinks.text import sink_overwrite_partitions
 from loadsmith.sources import tables
@@ -164,3 +167,66 @@ def load_restart_plan(spark: SparkSession, root: str) -> DataFrame:
 def late_stamp_reloads(spark: SparkSession, root: str) -> DataFrame:
     """Stamps with lines received after their last successful load, each reloaded whole."""
     return reload_late_stamps(tables.emp_lines(spark, root), tables.load_runs(spark, root), run_dir(spark, "late_stamp_reloads"))
+
+
+def staged_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Delete the staged files of loads that are published whole; which loads stay, and why."""
+    return cleanup.stage_unpublished(tables.emp_lines(spark, root), tables.load_runs(spark, root), run_dir(spark, "staged_cleanup"))
+
+
+STAGED_CLEANUP_SQL = """
+WITH loads AS (
+    SELECT split_part(file_path, '/', 2) AS load_stamp, max(received_at) AS last_received_at,
+           count(DISTINCT file_path)::BIGINT AS n_files
+    FROM emp_lines GROUP BY 1
+),
+judged AS (
+    SELECT l.load_stamp, last_received_at, max(started_at) AS last_publish_start, n_files
+    FROM loads l LEFT JOIN load_runs r ON r.load_stamp = l.load_stamp AND job = 'publish' AND status = 'succeeded'
+    GROUP BY l.load_stamp, last_received_at, n_files
+)
+SELECT load_stamp, last_received_at, last_publish_start,
+       CASE WHEN last_publish_start IS NULL THEN 'unpublished'
+            WHEN last_received_at > last_publish_start THEN 'late_lines' ELSE 'published' END AS state,
+       n_files, CASE WHEN last_publish_start >= last_received_at THEN 0 ELSE n_files END AS files_left
+FROM judged"""
+
+
+def staged_load_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Run every staged load in turn: reject broken ones, quarantine bad lines, merge the rest, record the changes."""
+    lines = tables.emp_lines(spark, root)
+    accepted = F.coalesce(F.col("paths_ok") & F.col("numbering_ok"), F.lit(False))
+    loads = validate_staged_loads(lines).select("load_stamp", "n_lines", accepted.alias("accepted")).checkpoint(eager=True)
+    return ledger.run_loads(lines, loads, run_dir(spark, "staged_load_ledger"))
+
+
+STAGED_LOAD_LEDGER_SQL = rf"""WITH {TYPED_FEED_SQL},
+files AS (
+    SELECT file_path, split_part(file_path, '/', 2) AS load_stamp, count(*) AS n,
+           min(line_no) = 1 AND max(line_no) = count(*) AND count(DISTINCT line_no) = count(*)
+           AND regexp_full_match(file_path, 'temp/[0-9]{{12}}/d=[0-9]{{8}}/h=[0-9]{{2}}/part-[^/]*\.txt')
+           AND split_part(file_path, '/', 3) = 'd=' || left(split_part(file_path, '/', 2), 8)
+           AND split_part(file_path, '/', 4) = 'h=' || substr(split_part(file_path, '/', 2), 9, 2) AS ok
+    FROM emp_lines GROUP BY file_path
+),
+loads AS (SELECT load_stamp, bool_and(ok) AS accepted, sum(n)::BIGINT AS n_lines FROM files GROUP BY load_stamp),
+bad AS (SELECT load_stamp, count(*) AS n_quarantined FROM classified WHERE reason IS NOT NULL GROUP BY load_stamp),
+merged AS (
+    SELECT load_stamp, empno, arg_max(struct_pack(ename, job, mgr, hiredate, sal, comm, deptno), line_id) AS r
+    FROM valid JOIN loads USING (load_stamp) WHERE accepted GROUP BY load_stamp, empno
+),
+compared AS (
+    SELECT load_stamp, r, lag(r) OVER w AS old, row_number() OVER w = 1 AS is_new
+    FROM merged WINDOW w AS (PARTITION BY empno ORDER BY load_stamp)
+),
+changes AS (
+    SELECT load_stamp, count(*) FILTER (WHERE is_new) AS n_inserted,
+           count(*) FILTER (WHERE NOT is_new AND r IS DISTINCT FROM old) AS n_updated,
+           count(*) FILTER (WHERE NOT is_new AND r IS NOT DISTINCT FROM old) AS n_unchanged
+    FROM compared GROUP BY load_stamp
+)
+SELECT load_stamp, accepted, n_lines, CASE WHEN accepted THEN coalesce(n_quarantined, 0) ELSE 0 END::BIGINT AS n_quarantined,
+       coalesce(n_inserted, 0)::BIGINT AS n_inserted, coalesce(n_updated, 0)::BIGINT AS n_updated,
+       coalesce(n_unchanged, 0)::BIGINT AS n_unchanged,
+       sum(coalesce(n_inserted, 0)) OVER (ORDER BY load_stamp)::BIGINT AS table_rows
+FROM loads LEFT JOIN bad USING (load_stamp) LEFT JOIN changes USING (load_stamp)"""

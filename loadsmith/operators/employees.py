@@ -206,3 +206,59 @@ def salary_changes(valid: DataFrame) -> DataFrame:
         F.col("old_sal").cast("double"),
     )
     return changes.withColumn("pct_change", pct)
+
+
+def daily_states(valid: DataFrame) -> DataFrame:
+    """deptno and sal of each employee at the end of every day on which a load reported them."""
+    day = F.call_function("try_to_date", F.left("load_stamp", F.lit(8)), F.lit("yyyyMMdd"))
+    lines = valid.select("empno", day.alias("day"), "load_stamp", "line_id", "deptno", "sal")
+    return last_per_key(lines.where(F.col("day").isNotNull()), ["empno", "day"], ["load_stamp", "line_id"]).select(
+        "empno", "day", "deptno", "sal"
+    )
+
+
+def daily_headcount(states: DataFrame, last_day) -> DataFrame:
+    """Headcount, pay, arrivals and departures per department and day, from :func:`daily_states`.
+
+    Each reported state becomes changes: pay and a head added to its
+    department, and the previous state's taken from the department left.
+    Summed per department and day and accumulated over days, they give the
+    totals without repeating every employee on every day.  A department's
+    totals hold until its next change, or until ``last_day``; one that has
+    become empty shows only on the day its last employee left.
+    """
+    by_day = Window.partitionBy("empno").orderBy("day")
+    steps = states.select(
+        "day", "deptno", "sal", F.lag("deptno").over(by_day).alias("old_deptno"), F.lag("sal").over(by_day).alias("old_sal")
+    )
+    known = F.col("old_deptno").isNotNull()
+    moved = (~known | (F.col("old_deptno") != F.col("deptno"))).cast("bigint")
+    arrival = F.struct(F.col("deptno"), F.col("sal").alias("pay"), moved.alias("joined"), F.lit(0).cast("bigint").alias("left"))
+    departure = F.struct(
+        F.col("old_deptno").alias("deptno"), (-F.col("old_sal")).alias("pay"), F.lit(0).cast("bigint").alias("joined"), moved.alias("left")
+    )
+    changes = (
+        steps.select("day", F.inline(F.when(known, F.array(arrival, departure)).otherwise(F.array(arrival))))
+        .groupBy("deptno", "day")
+        .agg(F.sum("pay").alias("pay"), F.sum("joined").alias("n_joined"), F.sum("left").alias("n_left"))
+    )
+    so_far = Window.partitionBy("deptno").orderBy("day")
+    totals = changes.select(
+        "deptno",
+        "day",
+        F.sum(F.col("n_joined") - F.col("n_left")).over(so_far).alias("headcount"),
+        F.sum("pay").over(so_far).cast("decimal(17,2)").alias("total_sal"),
+        "n_joined",
+        "n_left",
+        F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), F.lit(last_day)).alias("until"),
+    )
+    shown = F.sequence("day", F.when(F.col("headcount") > 0, F.col("until")).otherwise(F.col("day")))
+    first = F.col("shown_day") == F.col("day")
+    return totals.select("*", F.explode(shown).alias("shown_day")).select(
+        F.col("shown_day").alias("day"),
+        "deptno",
+        "headcount",
+        "total_sal",
+        F.when(first, F.col("n_joined")).otherwise(0).alias("n_joined"),
+        F.when(first, F.col("n_left")).otherwise(0).alias("n_left"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A lookup side whose rows take more bytes than this is joined by shuffle instead of broadcast.
@@ -64,6 +64,34 @@ def join_broadcast_lookup(
     return fact.join(side, on=list(on), how="inner")
 
 
+def join_as_of(
+    fact: DataFrame,
+    versions: DataFrame,
+    on: Sequence[str],
+    at: str,
+    since: str,
+    order_by: Sequence[str],
+    max_bytes: int = BROADCAST_MAX_BYTES,
+) -> DataFrame:
+    """Left join of each fact row to the version of its key in force at the time ``at``.
+
+    A version holds from its ``since`` until the next one of its key; of
+    versions sharing a time the greatest ``order_by`` tuple counts.  Turning
+    the change log into such spans first leaves at most one match per fact
+    row, so the join never multiplies rows.  Rows without a version yet keep
+    nulls.  The spans are broadcast when their checked size allows, else the
+    same join runs by shuffle.
+    """
+    changes = last_per_key(versions.where(F.col(since).isNotNull()), [*on, since], order_by)
+    until = F.lead(since).over(Window.partitionBy(*on).orderBy(since))
+    spans = changes.withColumn("_until", until).withColumnsRenamed({k: f"_key_{k}" for k in on})
+    side, _ = broadcast_if_small(spans, max_bytes)
+    in_force = (F.col(since) <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    for k in on:
+        in_force = in_force & (F.col(k) == F.col(f"_key_{k}"))
+    return fact.join(side, in_force, "left").drop("_until", *[f"_key_{k}" for k in on])
+
+
 def join_shuffle_inner(left: DataFrame, right: DataFrame, on, hint: str | None = "merge") -> DataFrame:
     """Reduce-side inner equi-join; duplicate keys give every matching pair.
 

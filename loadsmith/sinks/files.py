@@ -137,6 +137,7 @@ def write_named_files(
     spark = df.sparkSession
     fs = FileSystem(spark, root)
     recover(fs, root)
+    fs.mkdirs(root)
     run = f"{staging_home(root)}/{uuid.uuid4().hex}"
     stage = f"{run}/data"
     stage_named_files(df, stage, target_col, order_col, value)

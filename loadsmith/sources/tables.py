@@ -34,6 +34,11 @@ def file_listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "file_listing")
 
 
+def warehouse_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the listed warehouse files: row_id, path, line_no, value."""
+    return read_table(spark, root, "warehouse_lines")
+
+
 def load_runs(spark: SparkSession, root: str) -> DataFrame:
     """Job run log: run_id, job, load_stamp, attempt, started_at, ended_at, status."""
     return read_table(spark, root, "load_runs")
