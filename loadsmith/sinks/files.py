@@ -102,7 +102,7 @@ def stage_named_files(
     )
 
 
-def staged_moves(spark, fs: FileSystem, stage: str, root: str) -> list[tuple[str, str]]:
+def staged_moves(fs: FileSystem, stage: str, root: str, names: dict[str, str] | None = None) -> list[tuple[str, str]]:
     """Pairs (staged file, final path) for every data file Spark wrote into ``stage``."""
     moves = []
     prefix = f"/{_TARGET}="
@@ -113,7 +113,7 @@ def staged_moves(spark, fs: FileSystem, stage: str, root: str) -> list[tuple[str
         if cut < 0:
             continue
         target = unescape_partition_value(parent[cut + len(prefix):])
-        moves.append((path, f"{qroot}/{target}"))
+        moves.append((path, f"{qroot}/{names[target] if names else target}"))
     return moves
 
 
@@ -125,9 +125,13 @@ def write_named_files(
     value: str = "value",
     remove: list[str] | None = None,
     remove_fn=None,
+    names: dict[str, str] | None = None,
 ) -> list[str]:
     """Write every distinct ``target_col`` value as the file ``root/<target>``.
 
+    With ``names`` a target is only a file's identity, and the file gets the
+    name that ``names`` has for it when it is moved into place.
+
     Existing files with those names are replaced; other files under ``root``
     stay.  ``remove_fn``, given the final paths and the files already present
     in their folders, may return further paths to delete in the same commit
@@ -141,7 +145,7 @@ def write_named_files(
     run = f"{staging_home(root)}/{uuid.uuid4().hex}"
     stage = f"{run}/data"
     stage_named_files(df, stage, target_col, order_col, value)
-    moves = staged_moves(spark, fs, stage, root)
+    moves = staged_moves(fs, stage, root, names)
     finals = [dst for _, dst in moves]
     folders = sorted({f.rsplit("/", 1)[0] for f in finals})
     existing = [d for d in folders if fs.exists(d)]

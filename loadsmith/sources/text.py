@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsmith.functions.feed import line_text
@@ -33,33 +33,31 @@ def scan_lines_with_position(
     """Read every file below ``root`` as rows (file_path, line_no, value).
 
     ``file_path`` is relative to ``root`` and ``line_no`` is the 1-based
-    position of the line in its file.  Line numbers need a file's lines in
-    order, so each file is read whole by one task; lines end at ``\\n`` and
-    lose one trailing carriage return.  Empty lines are rows; the newline that
-    ends the last line does not start another.
+    position of the line in its file.  Large files are split across tasks:
+    lines are numbered within each split, and the line counts of the splits
+    before it are added.  Lines end at ``\\n`` and lose one trailing carriage
+    return.  Empty lines are rows; the newline that ends the last line does not
+    start another.
     """
-    reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.load(root).select(
-        F.col("value").alias("content"), plain_path("_metadata.file_path").alias("abs_path")
+    split = ["abs_path", "split_start"]
+    lines = reader.load(root).select(
+        "value",
+        plain_path("_metadata.file_path").alias("abs_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),  # consecutive within a split, which one task reads in order
     )
-    parts = F.split(F.col("content"), "\n", -1)
-    lines = F.when(
-        F.col("content").endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
+    splits = lines.groupBy(*split).agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("abs_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(*split, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_id") + 1).alias("shift"))
     prefix = _qualified_prefix(spark, root)
-    return raw.select(
-        F.when(
-            F.col("abs_path").startswith(prefix), F.substr(F.col("abs_path"), F.lit(len(prefix) + 1))
-        )
-        .otherwise(F.col("abs_path"))
-        .alias("file_path"),
-        F.posexplode(lines).alias("pos", "text"),
-    ).select(
-        "file_path",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        line_text("text").alias("value"),
+    path = F.col("abs_path")
+    return lines.join(starts, split).select(
+        F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("file_path"),
+        (F.col("row_id") + F.col("shift")).cast("int").alias("line_no"),
+        line_text("value").alias("value"),
     )
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from loadsmith.functions import paths
 from loadsmith.operators import listing
+from loadsmith.sources.text import scan_lines_with_position
 
 PATHS = [
     "warehouse/emp_by_dept_ab12/deptno=30/part-00001-x.txt",
@@ -65,10 +67,6 @@ def test_stamp_time_is_utc_whatever_the_session_zone(spark):
 
 
 def test_scan_lines_with_position_keeps_every_line(spark, scratch):
-    import os
-
-    from loadsmith.sources.text import scan_lines_with_position
-
     root = f"{scratch}/staged"
     os.makedirs(f"{root}/temp/202401010000/d=20240101/h=00")
     # Made-up staged files: CRLF endings, an empty line, non-ASCII text, no final newline.
@@ -83,3 +81,20 @@ def test_scan_lines_with_position_keeps_every_line(spark, scratch):
     ]
     assert {r.file_path for r in scan_lines_with_position(spark, root).collect()} == {
         "temp/202401010000/d=20240101/h=00/part-1.txt", "temp/202401010000/d=20240101/h=00/part-2.txt"}
+
+
+def test_line_numbers_of_files_read_in_many_splits(spark, scratch):
+    lines = {f"d={k}/part-{k}.txt": [f"{k} {'x' * (i % 7)}" if i % 5 else "" for i in range(400 * k)] for k in (1, 2, 3)}
+    for name, text in lines.items():
+        os.makedirs(f"{scratch}/{os.path.dirname(name)}", exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("\n".join(text) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows = scan_lines_with_position(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.file_path, r.line_no, r.value) for r in rows) == sorted(
+        (name, i, value) for name, text in lines.items() for i, value in enumerate(text, start=1)
+    )

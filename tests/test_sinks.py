@@ -90,7 +90,7 @@ def test_journal_left_by_a_stop_is_finished_on_rerun(spark, scratch):
     run = f"{staging_home(root)}/stopped"
     df = spark.createDataFrame([("x.txt", 1, "x1"), ("y.txt", 1, "y1")], "target string, line_no int, value string")
     stage_named_files(df, f"{run}/data", "target", "line_no")
-    moves = staged_moves(spark, fs, f"{run}/data", root)
+    moves = staged_moves(fs, f"{run}/data", root)
     # A run stopped after writing its journal and applying one of two moves.
     fs.write_text(f"{run}/{JOURNAL}", json.dumps({"moves": moves, "remove": []}))
     fs.rename(*moves[0])
