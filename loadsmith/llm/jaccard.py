@@ -141,7 +141,7 @@ def _packed(texts: pa.Array, size: int, bits: int, pack: int) -> pa.RecordBatch:
     low = (found >> np.uint64(32 - bits)).astype(np.uint32)[order]
     text = text[order]
     used, begin = np.unique(bucket[order], return_index=True)
-    end = np.append(begin[1:], len(order))
+    end = np.append(begin[1:], len(order))[: len(used)]  # texts without words fall into no bucket
     about = np.where(once, sizes, 0).astype(np.uint32).tobytes() + b"".join(nodes)
     return pa.RecordBatch.from_arrays(
         [
