@@ -62,7 +62,8 @@ def importance_weights(docs: DataFrame, target_ids: DataFrame, id_col: str = "do
         for batch in batches:
             for a, b in row_groups(batch.column("text")):
                 place, text = _places(batch.column("text").slice(a, b - a))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(np.bincount(text, ratio[place], b - a))], ["id", "log_weight"])
+                weight = np.bincount(text, ratio[place], b - a).astype(float)  # whole numbers if no text has words
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(a, b - a), pa.array(weight)], ["id", "log_weight"])
 
     return rows.mapInArrow(weigh, rows.select("id").schema.add("log_weight", "double")).withColumnRenamed("id", id_col)
 
