@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group; of rows with the same id, one."""
+    """Keep the document with the smallest id of every group; of rows with the same id and text, one."""
     groups = jaccard.jaccard_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = groups.groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows_kept"))
     kept = materialize(kept, "kept-ids")
@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeated = kept.where("rows_kept > 1")
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(send_if_small(repeated, 32), same, "left_semi").dropDuplicates(["doc_id"]))
+    return single.union(docs.join(send_if_small(repeated, 32), same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
