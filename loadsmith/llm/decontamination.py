@@ -1,10 +1,11 @@
 """Finding benchmark passages in training documents with spaced seeds.
 
 A seed hashes the words of a window at fixed positions and ignores the others,
-so a window still matches when an ignored word was replaced.  Benchmark seeds
-are joined to the seeds of every document position, and each hit is verified on
-its alignment, where a given share of replaced words is allowed.  Everything is
-built-in expressions and joins.
+so a window still matches when an ignored word was replaced.  The windows are
+chosen so that every stretch with the allowed share of replaced words has a seed
+without any of them.  Benchmark seeds are joined to the seeds of every document
+position, and each hit is verified on its alignment.  Everything is built-in
+expressions and joins.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 
 from loadsmith.llm.columns import PIECE_WORDS, in_pieces, send_if_small, word_hashes
 
-#: Window masks: 1 compares the word at this position, 0 ignores it.
-MASKS = ("111011011", "110110111", "101111101")
+#: Window masks: 1 compares the word at this position, 0 ignores it.  Wherever three words of twelve
+#: or two of nine are replaced, one of the masks fits between them.
+MASKS = ("110111", "110001011", "1111001", "101000111", "100000010111")
+#: The shortest item that may have replaced words.
+MIN_ITEM = 9
 #: A passage is a stretch of this many aligned words (or a whole shorter item) ...
 MIN_WORDS = 13
 #: ... of which at least this share agree.
@@ -23,9 +27,9 @@ MIN_AGREEMENT = 0.75
 
 
 def _seeds(words: Column, at: Column) -> Column:
-    """The seeds of the window that starts at a position, one for each mask."""
+    """The seeds of the windows that start at a position, one for each mask; null where the words end before."""
     picked = [[F.get(words, at + i) for i, bit in enumerate(mask) if bit == "1"] for mask in MASKS]
-    return F.array(*(F.xxhash64(F.lit(k), *own) for k, own in enumerate(picked)))
+    return F.array(*(F.when(own[-1].isNotNull(), F.xxhash64(F.lit(k), *own)) for k, own in enumerate(picked)))
 
 
 def find_passages(
@@ -43,22 +47,22 @@ def find_passages(
     ``n_words`` (the words of the item that agree in such stretches) and
     ``share`` (the same as a part of the item).  Words are runs of letters,
     digits and non-ASCII characters, lower-cased.  Texts and items that are
-    null, empty or shorter than a window match nothing.  Rows that share an id
+    null, empty or shorter than ``MIN_ITEM`` words match nothing.  Rows that share an id
     count as one document.  Other columns are ignored.
     """
-    window = len(MASKS[0])
     items = (
         benchmark.select(F.col(item_id_col).alias("item_id"), word_hashes(F.col(item_text_col)).alias("item"))
-        .where(F.size("item") >= window)
+        .where(F.size("item") >= MIN_ITEM)
         .distinct()
     )
-    seeds = items.withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("item") - window)))
-    seeds = seeds.select("item_id", "item", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed"))
+    seeds = items.withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("item") - 1)))
+    seeds = seeds.select("item_id", "item", "item_at", F.posexplode(_seeds(F.col("item"), F.col("item_at"))).alias("mask", "seed"))
+    seeds = seeds.where(F.col("seed").isNotNull()).withColumn("window", F.get(F.array(*(F.lit(len(m)) for m in MASKS)), "mask"))
 
-    around = MIN_WORDS - window  # an agreeing stretch reaches at most this far beyond a window
-    cut = in_pieces(word_hashes(F.col(text_col)), around, window - 1 + around)
+    # An agreeing stretch holds the whole window.
+    cut = in_pieces(word_hashes(F.col(text_col)), MIN_WORDS - min(map(len, MASKS)), MIN_WORDS - 1)
     pieces = docs.select(F.col(id_col).alias("id"), F.explode(cut).alias("piece")).select("id", "piece.*")
-    own = F.least(F.lit(PIECE_WORDS), F.size("words") - F.col("lead") - window + 1)
+    own = F.least(F.lit(PIECE_WORDS), F.size("words") - F.col("lead"))
     placed = pieces.where(own > 0).withColumn("at", F.explode(F.sequence(F.col("lead"), F.col("lead") + own - 1)))
     seeded = placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("at"))))
     # The first join only drops positions without a hit, before whole rows are built for the second.
@@ -66,18 +70,21 @@ def find_passages(
     hits = seeded.join(known, "seed", "left_semi").join(send_if_small(seeds, F.size("item") * 8 + 64), "seed")
 
     stretch = F.least(F.lit(MIN_WORDS), F.size("item"))
-    first = F.greatest(F.lit(0), F.col("item_at") + window - stretch)
+    first = F.greatest(F.lit(0), F.col("item_at") + F.col("window") - stretch)
     last = F.least(F.col("item_at"), F.size("item") - stretch)
     shift = F.col("at") - F.col("item_at")
     reach = F.sequence(first, last + stretch - 1)
     agreeing = F.filter(reach, lambda i: (i + shift >= 0) & (F.get("words", i + shift) == F.get("item", i)))
-    enough = F.exists(
+    enough = F.filter(
         F.sequence(first, last),
         lambda i: F.size(F.filter("agreeing", lambda j: (j >= i) & (j < i + stretch))) >= F.ceil(stretch * MIN_AGREEMENT),
     )
+    inside = F.filter("agreeing", lambda j: F.exists("stretches", lambda i: (j >= i) & (j < i + stretch)))
     return (
         hits.withColumn("agreeing", agreeing)
-        .where(enough)
+        .withColumn("stretches", enough)
+        .where(F.size("stretches") > 0)
+        .withColumn("agreeing", inside)
         .groupBy(F.col("id").alias(id_col), "item_id")
         .agg(
             F.min(F.col("start") - F.col("lead") + F.array_min("agreeing") + shift).alias("first_word"),
