@@ -4,8 +4,9 @@ A seed hashes the words of a window at fixed positions and ignores the others,
 so a window still matches when an ignored word was replaced.  The windows are
 chosen so that every stretch with the allowed share of replaced words has a seed
 without any of them.  Benchmark seeds are joined to the seeds of every document
-position, and each hit is verified on its alignment.  Everything is built-in
-expressions and joins.
+position, and each hit is verified on its alignment.  Items too short for that
+are found by one hash of all their words.  Everything is built-in expressions
+and joins.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ def _seeds(words: Column, at: Column) -> Column:
     return F.array(*(F.when(own[-1].isNotNull(), F.xxhash64(F.lit(k), *own)) for k, own in enumerate(picked)))
 
 
+def _whole(words: Column, size: Column) -> Column:
+    """The seed of an item that must agree in every word."""
+    return F.xxhash64(-size, words)
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -46,25 +52,31 @@ def find_passages(
     ``first_word`` (where the earliest agreeing stretch begins, words from 0),
     ``n_words`` (the words of the item that agree in such stretches) and
     ``share`` (the same as a part of the item).  Words are runs of letters,
-    digits and non-ASCII characters, lower-cased.  Texts and items that are
-    null, empty or shorter than ``MIN_ITEM`` words match nothing.  Rows that share an id
+    digits and non-ASCII characters, lower-cased.  Items of fewer than
+    ``MIN_ITEM`` words are found where all their words agree.  Texts and items
+    that are null or empty match nothing.  Rows that share an id
     count as one document.  Other columns are ignored.
     """
     items = (
         benchmark.select(F.col(item_id_col).alias("item_id"), word_hashes(F.col(item_text_col)).alias("item"))
-        .where(F.size("item") >= MIN_ITEM)
+        .where(F.size("item") > 0)
         .distinct()
     )
-    seeds = items.withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("item") - 1)))
-    seeds = seeds.select("item_id", "item", "item_at", F.posexplode(_seeds(F.col("item"), F.col("item_at"))).alias("mask", "seed"))
-    seeds = seeds.where(F.col("seed").isNotNull()).withColumn("window", F.get(F.array(*(F.lit(len(m)) for m in MASKS)), "mask"))
+    spaced = items.where(F.size("item") >= MIN_ITEM).withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("item") - 1)))
+    spaced = spaced.select("item_id", "item", "item_at", F.posexplode(_seeds(F.col("item"), F.col("item_at"))).alias("mask", "seed"))
+    spaced = spaced.where(F.col("seed").isNotNull()).withColumn("window", F.get(F.array(*(F.lit(len(m)) for m in MASKS)), "mask"))
+    short = items.where(F.size("item") < MIN_ITEM).withColumn("window", F.size("item"))
+    sizes = sorted(row["window"] for row in short.select("window").distinct().collect())
+    short = short.withColumn("item_at", F.lit(0)).withColumn("seed", _whole(F.col("item"), F.col("window")))
+    seeds = spaced.drop("mask").unionByName(short)
 
     # An agreeing stretch holds the whole window.
     cut = in_pieces(word_hashes(F.col(text_col)), MIN_WORDS - min(map(len, MASKS)), MIN_WORDS - 1)
     pieces = docs.select(F.col(id_col).alias("id"), F.explode(cut).alias("piece")).select("id", "piece.*")
     own = F.least(F.lit(PIECE_WORDS), F.size("words") - F.col("lead"))
     placed = pieces.where(own > 0).withColumn("at", F.explode(F.sequence(F.col("lead"), F.col("lead") + own - 1)))
-    seeded = placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("at"))))
+    whole = [F.when(F.col("at") + n <= F.size("words"), _whole(F.slice("words", F.col("at") + 1, n), F.lit(n))) for n in sizes]
+    seeded = placed.withColumn("seed", F.explode(F.concat(_seeds(F.col("words"), F.col("at")), F.array(*whole).cast("array<bigint>"))))
     # The first join only drops positions without a hit, before whole rows are built for the second.
     known = send_if_small(seeds.select("seed").distinct(), 32)
     hits = seeded.join(known, "seed", "left_semi").join(send_if_small(seeds, F.size("item") * 8 + 64), "seed")
