@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 The random field looks at everything in a text that resembles them.  Neighbours
-in the text are linked, and so are distant tokens that repeat each other (the
-same last digits, the same mailbox): a phone number written once in full also
-marks the places where it stands without its prefix.  The field is trained piece
+in the text are linked, and all tokens of a text that repeat each other (the same
+last digits, the same mailbox) are linked to one shared node: a phone number
+written once in full also marks every place where it stands without its prefix.  The field is trained piece
 by piece on what the patterns find in a bounded sample, and labels are inferred
 by loopy message passing.
 """
@@ -26,7 +26,8 @@ from loadsmith.llm.columns import hash_sample
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the field's potentials are estimated from.
 TRAIN_DOCS = 2000
-ROUNDS = 8
+#: Message passing ends in a text when none of its messages moves by more than this.
+SETTLED = 1e-4
 #: Probability from which a token counts as personal data.
 MIN_PROBABILITY = 0.9
 
@@ -109,19 +110,33 @@ def _near_at(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", at + 1)
 
 
-def _links(texts: list[Nodes]) -> np.ndarray:
-    """Pairs of nodes, numbered over all texts: neighbours (0) and the next token with the same key (1)."""
-    out, base = [], 0
-    for nodes in texts:
-        last: dict[str, int] = {}
+class Graph(NamedTuple):
+    """The links of all texts.  Nodes are the tokens of all texts, then a shared node for each repeated key of a text."""
+
+    links: np.ndarray  # node, node, kind: neighbours (0), or a token and the shared node of its key (1)
+    owners: np.ndarray  # text of every link
+    labels: np.ndarray  # of all nodes; a shared node has that of its first labelled token
+    repeats: np.ndarray  # unlabelled tokens with the key of this token in its text, for all tokens
+
+
+def _graph(texts: list[Nodes]) -> Graph:
+    links, owners, shared = [], [], []
+    labels = [x for nodes in texts for x in nodes.labels]
+    repeats, base = np.ones(len(labels)), 0
+    for text, nodes in enumerate(texts):
+        places: dict[str, list[int]] = {}
         for i, key in enumerate(nodes.keys):
             if i and nodes.spans[i][0] - nodes.spans[i - 1][1] <= 100:
-                out.append((base + i - 1, base + i, 0))
-            if key in last:
-                out.append((base + last[key], base + i, 1))
-            last[key] = i
+                links.append((base + i - 1, base + i, 0))
+            places.setdefault(key, []).append(base + i)
+        for same in places.values():
+            if len(same) > 1:
+                links += [(i, len(labels) + len(shared), 1) for i in same]
+                shared.append(next((labels[i] for i in same if labels[i]), 0))
+                repeats[same] = max(1, sum(not labels[i] for i in same))
+        owners += [text] * (len(links) - len(owners))
         base += len(nodes.keys)
-    return np.array(out, np.int64).reshape(-1, 3)
+    return Graph(np.array(links, np.int64).reshape(-1, 3), np.array(owners, np.int64), np.array(labels + shared, np.int64), repeats)
 
 
 class Field(NamedTuple):
@@ -139,13 +154,12 @@ def fit(texts: list[str]) -> Field:
     nodes = [_nodes(t, pattern_spans(t)) for t in texts]
     size = len(KINDS) + 1
     unary, pairs = np.full((_FEATURES, size), 0.1), np.full((2, size, size), 0.1)
-    labels = np.array([x for n in nodes for x in n.labels], np.int64)
     features = np.array([x for n in nodes for x in n.features], np.int64)
-    links = _links(nodes)
+    links, _, labels, _ = _graph(nodes)
     one_sided = (links[:, 2] == 1) & ((labels[links[:, 0]] > 0) != (labels[links[:, 1]] > 0))
     weight = np.where(labels > 0, 1.0, 0.5)
     weight[[x for x in links[one_sided, :2].ravel() if not labels[x]]] = 0
-    np.add.at(unary, (features, labels), weight)
+    np.add.at(unary, (features, labels[: len(features)]), weight[: len(features)])
     links = links[~one_sided]
     np.add.at(pairs, (links[:, 2], labels[links[:, 0]], labels[links[:, 1]]), 1.0)
     pairs[1] += np.eye(size) * (10 + pairs[1].sum() / size)
@@ -156,26 +170,39 @@ def fit(texts: list[str]) -> Field:
 
 
 def infer(field: Field, texts: list[Nodes]) -> np.ndarray:
-    """Label probabilities of all nodes by loopy message passing; what a pattern found is certain."""
-    labels = np.array([x for n in texts for x in n.labels], np.int64)
+    """Label probabilities of all tokens by loopy message passing; what a pattern found is certain.
+
+    What the form of a repeated token tells counts once, however often it is
+    repeated.  A message that swings back takes smaller steps, so all settle.
+    """
     features = np.array([x for n in texts for x in n.features], np.int64)
-    own = field.unary[features].copy()
-    sure = labels > 0
+    links, owners, labels, repeats = _graph(texts)
+    own = np.zeros((len(labels), field.unary.shape[1]))
+    own[: len(features)] = field.unary[features] / repeats[:, None]
+    sure = np.flatnonzero(labels[: len(features)])
     own[sure] = -30.0
     own[sure, labels[sure]] = 0.0
-    links = _links(texts)
     source, target = np.r_[links[:, 0], links[:, 1]], np.r_[links[:, 1], links[:, 0]]
     back = np.r_[np.arange(len(links), 2 * len(links)), np.arange(len(links))]
-    potential = field.pairs[np.r_[links[:, 2], links[:, 2]]]
-    messages = np.zeros((len(source), own.shape[1]))
-    belief = own
-    for _ in range(ROUNDS if len(links) else 0):
-        sent = (belief[source] - messages[back])[:, :, None] + potential
+    kinds, owners = np.r_[links[:, 2], links[:, 2]], np.r_[owners, owners]
+    messages, moved = np.zeros((2, len(source), own.shape[1]))
+    steps = np.full(messages.shape, 0.5)
+    belief, live = own, np.arange(len(source))
+    while len(live):
+        sent = (belief[source[live]] - messages[back[live]])[:, :, None] + field.pairs[kinds[live]]
         top = sent.max(axis=1)
         new = top + np.log(np.exp(sent - top[:, None]).sum(axis=1))
-        messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
-        belief = own.copy()
-        np.add.at(belief, target, messages)
+        change = new - new.max(axis=1, keepdims=True) - messages[live]
+        steps[live] *= np.where(change * moved[live] < 0, 0.7, 1.0)
+        change *= steps[live]
+        messages[live] += change
+        moved[live] = change
+        np.add.at(belief, target[live], change)
+        # Every text stops by itself: its result does not depend on the others.
+        moving = np.zeros(len(texts), bool)
+        moving[owners[live[np.abs(change).max(axis=1) > SETTLED]]] = True
+        live = live[moving[owners[live]]]
+    belief = belief[: len(features)]
     odds = np.exp(belief - belief.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 

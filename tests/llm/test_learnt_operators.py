@@ -68,3 +68,14 @@ def test_repeated_numbers_are_found_without_their_prefix(spark):
     assert got[60].spans == got[101].spans == got[102].spans == ""
     masked = {r.doc_id: r.text for r in pii.mask_pii(docs, field).collect()}
     assert masked[100] == "[PHONE]" + later + " [PHONE]" and masked[101] is None and masked[102] == "nothing"
+
+
+def test_every_repeat_of_a_number_is_found():
+    field = pii.fit([f"call +1 202 555 {i:04d} today" for i in range(50)] + [f"order {i:09d} left" for i in range(50)])
+    for between in (" word" * 40, " or "):
+        text = "+1 202 555 0142" + (between + " 202 555 0142") * 50
+        nodes = pii._nodes(text, pii.pattern_spans(text))
+        other = pii._nodes("order 000000007 left, order 000000008 left", [])
+        odds = pii.infer(field, [other, nodes])
+        assert len(odds) == 53 and (odds[2:, 4] >= pii.MIN_PROBABILITY).all() and (odds[:2, 0] > 0.5).all()
+        assert (odds[2:] == pii.infer(field, [nodes])).all()
