@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsmith.llm import decontamination, html_text, jaccard, language_model, licenses, mixing, neighbours, pii, resampling, toxicity
+from loadsmith.llm import collocations, decontamination, html_text, jaccard, language_model, licenses, mixing, neighbours, pii, repeats, resampling, toxicity
 from loadsmith.sources.tables import read_table
 
 
@@ -80,3 +80,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages")
     texts = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words that every document loses because their passage stands in an earlier one, and a digest of the words it keeps."""
+    cut = repeats.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, root, "documents"), limit=2000)

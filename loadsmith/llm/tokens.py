@@ -21,7 +21,8 @@ GROUP_BYTES = 4 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_VALUES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_CASED = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64)
+_VALUES = _CASED[_LOWER]
 _RADIX = 0x9E3779B97F4A7C15
 _INVERSE = pow(_RADIX, -1, 2**64)
 
@@ -82,8 +83,9 @@ def row_groups(column: pa.Array, size: int = GROUP_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Split every text of a column into words and hash them."""
+def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, cased: bool = False) -> Words:
+    """Split every text of a column into words and hash them; ``cased`` tells A-Z from a-z."""
+    values = _CASED if cased else _VALUES
     data, at = text_bytes(column)
     inside = ~separators[data]
     first = inside.copy()
@@ -101,22 +103,22 @@ def split_words(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words
         stop = max(word + 1, int(np.searchsorted(ends, low + PIECE_BYTES, side="right")))
         high = ends[stop - 1]
         if high - low > 2 * PIECE_BYTES:
-            hashes[word] = _long_hash(data[low:high])
+            hashes[word] = _long_hash(data[low:high], values)
         else:
             total = np.zeros(high - low + 1, np.uint64)
-            np.cumsum(_VALUES[data[low:high]] * _UP[: high - low], out=total[1:])
+            np.cumsum(values[data[low:high]] * _UP[: high - low], out=total[1:])
             s, e = starts[word:stop] - low, ends[word:stop] - low
             hashes[word:stop] = (total[e] - total[s]) * _DOWN[s]
         word = stop
     return Words(mix(hashes), starts, ends, np.searchsorted(starts, at), data)
 
 
-def _long_hash(word: np.ndarray) -> np.uint64:
+def _long_hash(word: np.ndarray, values: np.ndarray) -> np.uint64:
     """The hash of one word longer than a piece, summed piece by piece."""
     total, scale = 0, 1
     for k in range(0, len(word), PIECE_BYTES):
         part = word[k : k + PIECE_BYTES]
-        total += int((_VALUES[part] * _UP[: len(part)]).sum(dtype=np.uint64)) * scale
+        total += int((values[part] * _UP[: len(part)]).sum(dtype=np.uint64)) * scale
         scale = scale * int(_UP[PIECE_BYTES]) % 2**64
     return np.uint64(total % 2**64)
 
@@ -134,3 +136,24 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         h = words.hashes[np.where(inside, begin + k, 0)] if len(words.hashes) else words.hashes
         out = np.where(inside, mix(out * np.uint64(_RADIX) + h), out)
     return out, text
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hashes of all runs of ``size`` consecutive words.
+
+    The polynomial of a run is put together from those of shorter runs, whose
+    lengths double, so a run of 50 words takes eight vector steps.
+    """
+    n = len(hashes) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    total, done, width, run = np.zeros(n, np.uint64), 0, 1, hashes
+    while True:
+        scale = np.uint64(pow(_RADIX, width, 2**64))
+        if size & width:
+            total = total * scale + run[done : done + n]
+            done += width
+        if done == size:
+            return mix(total)
+        run = run[:-width] * scale + run[width:]
+        width *= 2
