@@ -35,6 +35,9 @@ NO_LANGUAGE = "und"
 #: Phrases of one length that a bucket of the merged filters has to take in, about.
 BUCKET_PHRASES = 1 << 20
 
+#: Text in one shard, about; larger ones repeat fewer words and phrases in each other's filters.
+SHARD_BYTES = 8 << 20
+
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _BETWEEN = _BREAKS | np.isin(np.arange(256), [9, 32])
 
@@ -47,7 +50,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Codes count from 1 in the order of the words; 0 stands between pieces.
     """
     for batch in batches:
-        for first, last in tokens.row_groups(batch["text"]):
+        for first, last in tokens.row_groups(batch["text"], SHARD_BYTES):
             part = batch.slice(first, last - first)
             langs = part["lang"].dictionary_encode()
             for k, lang in enumerate(langs.dictionary.to_pylist()):

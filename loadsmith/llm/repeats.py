@@ -145,7 +145,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sketch = texts.withColumn("sig", F.xxhash64("text")).mapInArrow(_sketch(window), f"doc {kind}, sig long, n_words long, anchors array<long>")
     sketch = materialize(sketch.where(F.col("n_words") >= window), "passages")
 
-    distinct = sketch.groupBy("sig", "n_words").agg(F.min("doc").alias("first"), F.any_value("anchors").alias("anchors"))
+    distinct = materialize(sketch.groupBy("sig", "n_words").agg(F.min("doc").alias("first"), F.any_value("anchors").alias("anchors")), "texts")
     copies = sketch.select("doc", "sig", "n_words").join(distinct.drop("anchors"), ["sig", "n_words"]).where(F.col("doc") > F.col("first"))
 
     held = distinct.select(F.col("first").alias("doc"), F.explode("anchors").alias("anchor"))
@@ -165,6 +165,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _in_several(held: DataFrame, key: str) -> DataFrame:
-    """The keys that more than one document holds, with the smallest such document as ``low``."""
+    """The keys that more than one document holds, with the smallest such document as ``low``.
+
+    They are written out: a join with a stored table can split the rows of a frequent
+    key over several tasks, which a join with a grouping of the same rows cannot.
+    """
     ends = held.groupBy(key).agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-    return ends.where(F.col("low") < F.col("high")).drop("high")
+    return materialize(ends.where(F.col("low") < F.col("high")).drop("high"), "shared")
