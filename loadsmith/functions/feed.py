@@ -83,6 +83,11 @@ def utf8_line_bytes(line: str | Column) -> Column:
     return F.octet_length(_col(line)) + F.lit(1)
 
 
+def fingerprint(line: str | Column) -> Column:
+    """A number from the first 32 bits of a line's MD5; summed, it tells whether two sets of lines are the same in any order."""
+    return F.conv(F.left(F.md5(_col(line).cast("binary")), F.lit(8)), 16, 10).cast("bigint")
+
+
 def parse_delimited(df, schema=None, sep: str = "\t", keep_trailing: bool = False, value: str = "value"):
     """Split a table of lines into a ``fields`` array, plus typed columns when given a schema.
 

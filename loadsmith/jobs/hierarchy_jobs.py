@@ -49,5 +49,5 @@ FROM emp e LEFT JOIN depths d USING (empno) LEFT JOIN tops t USING (empno)"""
 
 REPORTING_CHAIN_SIZE_SQL = f"""{_CHAINS_SQL}
 SELECT d.empno, d.n_direct, coalesce(t.n_total, 0)::BIGINT AS n_total
-FROM (SELECT parent AS empno, count(*)::BIGINT AS n_direct FROM emp WHERE parent IS NOT NULL GROUP BY parent) d
+FROM (SELECT parent AS empno, count(*)::BIGINT AS n_direct FROM emp WHERE parent <> empno GROUP BY parent) d
 LEFT JOIN (SELECT a AS empno, count(DISTINCT empno)::BIGINT AS n_total FROM anc WHERE empno <> a GROUP BY a) t USING (empno)"""

@@ -171,7 +171,9 @@ def late_stamp_reloads(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Delete the staged files of loads that are published whole; which loads stay, and why."""
-    return cleanup.stage_unpublished(tables.emp_lines(spark, root), tables.load_runs(spark, root), run_dir(spark, "staged_cleanup"))
+    staged = cleanup.stage_loads(tables.emp_lines(spark, root), tables.load_runs(spark, root), run_dir(spark, "staged_cleanup"))
+    cleanup.remove_published(staged)
+    return cleanup.files_left(staged)
 
 
 STAGED_CLEANUP_SQL = """

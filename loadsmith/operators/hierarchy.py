@@ -135,7 +135,9 @@ def _cycles(lk: DataFrame, depths: DataFrame) -> DataFrame:
 
 
 def reports(employees: DataFrame) -> DataFrame:
-    """Per employee with a direct report: n_direct and n_total (direct and indirect, never itself).
+    """Per employee with another one as direct report: n_direct and n_total (direct and indirect).
+
+    Nobody is their own report, neither through a link to themselves nor around a cycle.
 
     Off cycles the links form a forest once cycle links are cut.  There
     ``f_j(v)``, the reports of ``v`` at distance 1..2^j, follows
@@ -145,7 +147,7 @@ def reports(employees: DataFrame) -> DataFrame:
     its component (its cycle and everything leading into it).
     """
     lk = _cut(links(employees))
-    direct = lk.where(F.col("parent").isNotNull()).groupBy(F.col("parent").alias("empno")).agg(
+    direct = lk.where(F.col("parent") != F.col("empno")).groupBy(F.col("parent").alias("empno")).agg(
         F.count(F.lit(1)).alias("n_direct")
     )
     cycles = _cut(_cycles(lk, _depths(lk)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from loadsmith.sinks.fs import FileSystem
 from loadsmith.sources.inventory import scan_file_inventory
 
 PUBLISH_JOB = "publish"
+#: First folder of every staged file's path; the load stamp follows.
+STAGING = "temp"
 
 
 def publish_states(emp_lines: DataFrame, load_runs: DataFrame) -> DataFrame:
@@ -37,20 +41,35 @@ def publish_states(emp_lines: DataFrame, load_runs: DataFrame) -> DataFrame:
     )
 
 
-def stage_unpublished(emp_lines: DataFrame, load_runs: DataFrame, root: str) -> DataFrame:
-    """Stage the feed's files below ``root``, delete those of published loads; the states with ``files_left``.
+@dataclass(frozen=True)
+class StagedLoads:
+    """The feed's files as this run has written them below ``root``, with the publish state of every load."""
 
-    Only files written by this call are deleted, and only those of published
-    loads; the count of files left comes from the folder afterwards.
-    """
-    spark = emp_lines.sparkSession
+    root: str
+    states: DataFrame
+
+
+def stage_loads(emp_lines: DataFrame, load_runs: DataFrame, root: str) -> StagedLoads:
+    """Write the feed's files below ``root``."""
     states = publish_states(emp_lines, load_runs).checkpoint(eager=True)
-    staged = write_named_files(emp_lines.select("file_path", "line_no", "value"), root, "file_path", "line_no")
-    fs = FileSystem(spark, root)
-    start = len(fs.qualify(root).rstrip("/")) + 1
-    published = {r.load_stamp for r in states.where(F.col("state") == "published").select("load_stamp").toLocalIterator()}
-    fs.delete_all([path for path in staged if path[start:].split("/")[1] in published], must_exist=True)
-    left = scan_file_inventory(spark, root, glob=None).groupBy(paths.segment("partition", 2).alias("load_stamp")).agg(
+    write_named_files(emp_lines.select("file_path", "line_no", "value"), root, "file_path", "line_no")
+    return StagedLoads(root, states)
+
+
+def remove_published(staged: StagedLoads) -> int:
+    """Delete the folders of loads that are published whole; returns how many there were.
+
+    A load is one folder, so nothing is listed.  Called again it finds none.
+    """
+    fs = FileSystem(staged.states.sparkSession, staged.root)
+    published = staged.states.where(F.col("state") == "published").select("load_stamp")
+    return sum(fs.delete(f"{staged.root}/{STAGING}/{r.load_stamp}", recursive=True) for r in published.toLocalIterator())
+
+
+def files_left(staged: StagedLoads) -> DataFrame:
+    """The states with ``files_left``, counted in the folder."""
+    spark = staged.states.sparkSession
+    left = scan_file_inventory(spark, staged.root, glob=None).groupBy(paths.segment("partition", 2).alias("load_stamp")).agg(
         F.count(F.lit(1)).alias("files_left")
     )
-    return states.join(left, "load_stamp", "left").withColumn("files_left", F.coalesce("files_left", F.lit(0).cast("bigint")))
+    return staged.states.join(left, "load_stamp", "left").fillna(0, ["files_left"])

@@ -3,78 +3,100 @@
 Spark's writers name files themselves, so these sinks let Spark write every
 group as exactly one file into a run-unique staging folder (partitioned by
 the target name, sorted by the line order), then move each staged file to
-its name.  The moves are recorded first in a journal next to the staging
-folder; a run that stops part-way leaves the journal, and the next run on
-the same output finishes those moves before it starts.  Staging and journals
-live in a sibling folder ``<root>.staging`` so the output tree never holds
-markers or engine-named files.
+its name.  Staging folders live in a sibling folder ``<root>.staging``, so the
+output tree never holds markers or engine-named files.
+
+All moves and removals of a run are first written by Spark as a table, the
+journal, which counts once it has been renamed into place.  It is then applied
+in portions, so the Spark driver holds a few thousand paths at a time however
+many files a run has.  A run that stops part-way leaves its journal, and the
+next run on the same output finishes it before it starts.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from collections.abc import Callable, Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsmith.sinks.fs import FileSystem, list_data_files, unescape_partition_value
+from loadsmith.functions import paths
+from loadsmith.sinks.fs import FileSystem
 
 _TARGET = "_target"
 # Staging folders are private to one run and used only after their job succeeds, so task
 # outputs may be committed straight into them (the quicker file committer algorithm).
 FAST_COMMIT = "mapreduce.fileoutputcommitter.algorithm.version"
-JOURNAL = "journal.json"
+JOURNAL = "journal"
+#: Files moved or removed between two reads of the journal.
+PORTION = 4096
 
 
 def staging_home(root: str) -> str:
     return root.rstrip("/") + ".staging"
 
 
-def recover(fs: FileSystem, root: str) -> int:
-    """Finish the moves of any journal left by an earlier run; returns how many journals were applied."""
-    home = staging_home(root)
-    applied = 0
-    for entry in fs.list_files(home, recursive=True):
-        if not entry.path.endswith("/" + JOURNAL):
-            continue
-        run = entry.path[: -len(JOURNAL) - 1]
-        journal = json.loads(fs.read_text(entry.path))
-        apply_journal(fs, journal, resuming=True)
+def new_run(root: str) -> str:
+    """A fresh folder for what one run on ``root`` stages."""
+    return f"{staging_home(root)}/{uuid.uuid4().hex}"
+
+
+def recover(spark: SparkSession, root: str) -> int:
+    """Finish the journals that earlier runs on ``root`` left behind; returns how many there were."""
+    fs = FileSystem(spark, root)
+    journals = fs.glob_paths(f"{staging_home(root)}/*/{JOURNAL}")
+    for journal in journals:
+        run = journal.rsplit("/", 1)[0]
+        apply_journal(spark, fs, run, resuming=True)
         fs.delete(run, recursive=True)
-        applied += 1
-    return applied
+    return len(journals)
 
 
-def apply_journal(fs: FileSystem, journal: dict, resuming: bool = False) -> None:
-    """Apply a journal: each staged file replaces its target.
+def _portions(steps: DataFrame) -> Iterator[list]:
+    rows = steps.toLocalIterator()
+    while portion := list(islice(rows, PORTION)):
+        yield portion
 
-    When resuming an earlier run, moves whose staged copy is gone were
-    already done and are skipped.
+
+def apply_journal(spark: SparkSession, fs: FileSystem, run: str, resuming: bool = False) -> None:
+    """Move every ``src`` of a run's journal to its ``dst``, replacing what is there, then remove those without one.
+
+    When resuming an earlier run, steps whose ``src`` is gone were already done.
     """
-    moves = journal["moves"]
-    if resuming:
-        moves = [(src, dst) for src, dst in moves if fs.exists(src)]
-        fs.delete_all(dst for _, dst in moves)
-    else:
-        fs.delete_all(journal.get("replace", []))
-    fs.rename_all(moves)
-    fs.delete_all(journal.get("remove", []), must_exist=not resuming)
+    steps = spark.read.schema("src string, dst string").parquet(f"{run}/{JOURNAL}")
+    for portion in _portions(steps.where(F.col("dst").isNotNull())):
+        fs.rename_all([(s.src, s.dst) for s in portion], resuming)
+    for portion in _portions(steps.where(F.col("dst").isNull()).select("src")):
+        fs.delete_all([s.src for s in portion], must_exist=not resuming)
 
 
-def commit_journal(fs: FileSystem, run: str, journal: dict) -> None:
-    """Record a journal in the run folder (written aside, then renamed into place) and apply it.
+def commit(steps: DataFrame, run: str, root: str) -> None:
+    """Record the steps (src, dst) of a run, apply them and remove the run's folder.
 
     Once the journal is in place a stop at any later point is finished by
     :func:`recover`; before that, nothing in the output has changed.
     """
-    fs.write_text(f"{run}/{JOURNAL}.tmp", json.dumps(journal))
+    fs = FileSystem(steps.sparkSession, root)
+    steps.select("src", "dst").write.parquet(f"{run}/{JOURNAL}.tmp")
     fs.rename(f"{run}/{JOURNAL}.tmp", f"{run}/{JOURNAL}")
-    apply_journal(fs, journal)
+    apply_journal(steps.sparkSession, fs, run)
+    fs.delete(run, recursive=True)
+
+
+def moves(files: DataFrame) -> DataFrame:
+    """Journal steps from columns ``src`` and ``dst``."""
+    return files.select("src", "dst")
+
+
+def removals(files: DataFrame, path: str = "path") -> DataFrame:
+    """Journal steps that remove the files at ``path``."""
+    return files.select(F.col(path).alias("src"), F.lit(None).cast("string").alias("dst"))
 
 
 def stage_named_files(
-    df: DataFrame, stage: str, target_col: str, order_col: str | None, value: str = "value"
+    df: DataFrame, stage: str, target_col: str, order_col: str | None, value: str = "value", compression: str = "none"
 ) -> None:
     """Let Spark write one file per distinct target into ``stage``, lines in ``order_col`` order.
 
@@ -93,28 +115,21 @@ def stage_named_files(
     out = df.select(*cols).repartition(n, F.col(_TARGET)).sortWithinPartitions(*sort)
     (
         out.select("value", _TARGET)
-        .write.mode("overwrite")
+        .write.mode("append")
         .format("text")
         .option("lineSep", "\n")
+        .option("compression", compression)
         .option(FAST_COMMIT, "2")
         .partitionBy(_TARGET)
         .save(stage)
     )
 
 
-def staged_moves(fs: FileSystem, stage: str, root: str, names: dict[str, str] | None = None) -> list[tuple[str, str]]:
-    """Pairs (staged file, final path) for every data file Spark wrote into ``stage``."""
-    moves = []
-    prefix = f"/{_TARGET}="
-    qroot = fs.qualify(root)
-    for path in fs.glob_paths(f"{stage}/{_TARGET}=*/part-*"):
-        parent = path.rsplit("/", 1)[0]
-        cut = parent.rfind(prefix)
-        if cut < 0:
-            continue
-        target = unescape_partition_value(parent[cut + len(prefix):])
-        moves.append((path, f"{qroot}/{names[target] if names else target}"))
-    return moves
+def staged_files(spark: SparkSession, stage: str, key: str = _TARGET) -> DataFrame:
+    """``src`` and directory value (``key``) of every file that Spark wrote into ``stage``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stage)
+    value = F.substring_index(paths.directory("path"), f"/{key}=", -1)
+    return found.select(F.col("path").alias("src"), paths.plain_path(value).alias(key))
 
 
 def write_named_files(
@@ -123,36 +138,32 @@ def write_named_files(
     target_col: str,
     order_col: str | None = None,
     value: str = "value",
-    remove: list[str] | None = None,
-    remove_fn=None,
-    names: dict[str, str] | None = None,
-) -> list[str]:
-    """Write every distinct ``target_col`` value as the file ``root/<target>``.
+    names: DataFrame | None = None,
+    outdated: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Write every distinct ``target_col`` value as the file ``root/<target>``, compressed if it ends in ``.gz``.
 
-    With ``names`` a target is only a file's identity, and the file gets the
-    name that ``names`` has for it when it is moved into place.
+    With ``names`` (target, name) a target is only a file's identity, and the file
+    gets that name when it is moved into place.
 
     Existing files with those names are replaced; other files under ``root``
-    stay.  ``remove_fn``, given the final paths and the files already present
-    in their folders, may return further paths to delete in the same commit
-    (for example surplus files of an earlier, larger write).  Returns the
-    final paths written.
+    stay.  ``outdated``, given the final paths (``dst``), may return the ``path``
+    of further files to delete in the same commit, for example surplus files of an
+    earlier, larger write.
     """
     spark = df.sparkSession
+    recover(spark, root)
     fs = FileSystem(spark, root)
-    recover(fs, root)
     fs.mkdirs(root)
-    run = f"{staging_home(root)}/{uuid.uuid4().hex}"
+    run = new_run(root)
     stage = f"{run}/data"
-    stage_named_files(df, stage, target_col, order_col, value)
-    moves = staged_moves(fs, stage, root, names)
-    finals = [dst for _, dst in moves]
-    folders = sorted({f.rsplit("/", 1)[0] for f in finals})
-    existing = [d for d in folders if fs.exists(d)]
-    present = [e.path for e in list_data_files(spark, existing)] if existing else []
-    replace = sorted(set(present) & set(finals))
-    to_remove = list(remove or []) + list(remove_fn(finals, present) if remove_fn else [])
-    journal = {"moves": moves, "replace": replace, "remove": to_remove}
-    commit_journal(fs, run, journal)
-    fs.delete(run, recursive=True)
-    return finals
+    packed = F.col(target_col).endswith(".gz")
+    stage_named_files(df.where(~packed), stage, target_col, order_col, value)
+    if not df.where(packed).isEmpty():
+        stage_named_files(df.where(packed), stage, target_col, order_col, value, "gzip")
+    staged = staged_files(spark, stage)
+    if names is not None:
+        staged = staged.join(names.select(F.col("target").alias(_TARGET), "name"), _TARGET).withColumn(_TARGET, F.col("name"))
+    finals = staged.select("src", F.concat(F.lit(fs.qualify(root).rstrip("/") + "/"), _TARGET).alias("dst"))
+    steps = finals if outdated is None else finals.unionByName(removals(outdated(finals)))
+    commit(steps, run, root)

@@ -10,32 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 RENAME_THREADS = 16
 
 
-@dataclass(frozen=True)
-class FileEntry:
-    path: str
-    length: int
-
-
 class FileSystem:
     """Thin handle on the Hadoop file system behind a root path."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # looked up once: each lookup costs several calls
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._path(root).getFileSystem(self._conf)
 
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
     def qualify(self, p: str) -> str:
         return self._fs.makeQualified(self._path(p)).toString()
 
@@ -56,29 +44,6 @@ class FileSystem:
         if not self._fs.mkdirs(self._path(p)):
             raise OSError(f"could not create {p}")
 
-    def list_files(self, root: str, recursive: bool = True) -> list[FileEntry]:
-        """Every file below ``root`` with its length; an absent root lists nothing."""
-        if not self.exists(root):
-            return []
-        it = self._fs.listFiles(self._path(root), recursive)
-        out = []
-        while it.hasNext():
-            st = it.next()
-            out.append(FileEntry(st.getPath().toString(), int(st.getLen())))
-        return out
-
-    def empty_files(self, root: str) -> list[str]:
-        """Paths of the visible zero-byte files below ``root``, which Spark's readers leave out."""
-        it = self._fs.listFiles(self._path(root), True)
-        start, out = len(self.qualify(root).rstrip("/")) + 1, []
-        while it.hasNext():
-            st = it.next()
-            if st.getLen() == 0:
-                path = st.getPath().toString()
-                if not any(part[:1] in ("_", ".") for part in path[start:].split("/")):
-                    out.append(path)
-        return out
-
     def rename(self, src: str, dst: str, make_parent: bool = True) -> None:
         if make_parent:
             parent = self._path(dst).getParent()
@@ -91,38 +56,27 @@ class FileSystem:
         """Remove a path; False if there was none (the file system reports failures by raising)."""
         return bool(self._fs.delete(self._path(p), recursive))
 
-    def write_text(self, p: str, text: str) -> None:
-        """Write a small text file (a journal) in one call, replacing any old one."""
-        out = self._fs.create(self._path(p), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, p: str) -> str:
-        stream = self._fs.open(self._path(p))
-        try:
-            reader = self._jvm.java.io.BufferedReader(
-                self._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def rename_all(self, moves: Iterable[tuple[str, str]]) -> None:
-        """Rename many files; each target folder is created once, then the renames run in parallel."""
+    def rename_all(self, moves: Iterable[tuple[str, str]], resuming: bool = False) -> None:
+        """Rename many files, replacing what is there; each target folder is created once, then the renames run in parallel.
+
+        When ``resuming``, files that are no longer there were moved before.
+        """
         moves = list(moves)
         if not moves:
             return
+
+        def move(pair: tuple[str, str]) -> None:
+            src, dst = pair
+            if resuming and not self.exists(src):
+                return
+            if not self._fs.rename(self._path(src), self._path(dst)):
+                self.delete(dst)  # some file systems refuse to replace a file
+                self.rename(src, dst, make_parent=False)
+
         parents = sorted({dst.rsplit("/", 1)[0] for _, dst in moves})
         with ThreadPoolExecutor(max_workers=min(RENAME_THREADS, len(moves))) as pool:
             list(pool.map(lambda d: self._fs.mkdirs(self._path(d)), parents))
-            list(pool.map(lambda m: self.rename(m[0], m[1], make_parent=False), moves))
+            list(pool.map(move, moves))
 
     def delete_all(self, paths: Iterable[str], must_exist: bool = False) -> None:
         """Remove many files; with ``must_exist`` an absent one raises."""
@@ -133,31 +87,3 @@ class FileSystem:
             found = list(pool.map(self.delete, paths))
         if must_exist and not all(found):
             raise FileNotFoundError(f"{found.count(False)} files to remove are absent, such as {paths[found.index(False)]}")
-
-
-def list_data_files(spark: SparkSession, root: str | list[str]) -> list[FileEntry]:
-    """Every visible file below ``root`` (one folder or several) with its length.
-
-    Listed by Spark's file index, in parallel when there are many folders.
-
-    One Spark job replaces a metadata call per file; file contents are never
-    read (only the path and length columns are selected), and only paths and
-    sizes reach the driver.  Hidden files and
-    markers (names starting with ``.`` or ``_``) are left out, as Spark does.
-    """
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root if isinstance(root, str) else list(root))
-        .select("path", "length")
-    )
-    return [FileEntry(r.path, int(r.length)) for r in df.collect()]
-
-
-def unescape_partition_value(text: str) -> str:
-    """Undo the escaping Spark applies to a partition value in a directory name.
-
-    Spark writes each special character as ``%`` and two hex digits and
-    leaves every other character as it is.
-    """
-    return unquote(text)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from fnmatch import fnmatchcase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,24 +9,32 @@ from loadsmith.functions import paths
 from loadsmith.sinks.fs import FileSystem
 
 
-def scan_file_inventory(spark: SparkSession, root: str, glob: str | None = "part-*") -> DataFrame:
-    """Data files below ``root``: partition (directory relative to root), path, name, length.
+def list_files(spark: SparkSession, folders: str | list[str], glob: str | None = None) -> DataFrame:
+    """path and length of every visible file below one or several folders, zero-byte files too.
 
-    Listing runs through Spark's file index (in parallel for many folders)
-    and only the path and length of each file are read, never its bytes.
-    Markers and hidden files (``_SUCCESS``, ``.crc``) are left out; ``glob``
-    filters file names.  Zero-byte files are listed by the file system, since
-    Spark's file index leaves them out.
+    Spark's file index lists the folders, in parallel tasks when there are many,
+    and only each file's path and length are read, never its bytes.  Reads leave out
+    zero-byte files, though the index knows them: when it has more files than were
+    read, those missing are added.  Markers and hidden files (``_SUCCESS``,
+    ``.crc``) are left out; ``glob`` filters file names.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    fs = FileSystem(spark, root)
-    prefix = fs.qualify(root).rstrip("/") + "/"
-    empty = [(path, 0) for path in fs.empty_files(root) if not glob or fnmatchcase(path.rsplit("/", 1)[-1], glob)]
-    found = reader.load(root).select("path", "length").union(spark.createDataFrame(empty, "path string, length long"))
+    found = reader.load(folders).select("path", "length")
+    if found.count() == len(found._jdf.inputFiles()):
+        return found
+    # The index writes an empty host as three slashes, the read path as one.
+    name = F.regexp_replace(paths.plain_path("path"), r"^([\w+.-]+):///", "$1:/")
+    known = spark.createDataFrame([(file,) for file in found.inputFiles()], "path string").select(name.alias("path"))
+    return found.unionByName(known.join(found, "path", "left_anti").select("path", F.lit(0).cast("bigint").alias("length")))
+
+
+def scan_file_inventory(spark: SparkSession, root: str, glob: str | None = "part-*") -> DataFrame:
+    """Data files below ``root``: partition (directory relative to root), path, name, length."""
+    prefix = FileSystem(spark, root).qualify(root).rstrip("/") + "/"
     p = F.col("path")
     rel = F.when(p.startswith(prefix), F.substr(p, F.lit(len(prefix) + 1))).otherwise(p)
-    return found.select(
+    return list_files(spark, root, glob).select(
         paths.directory(rel).alias("partition"), "path", paths.file_name(p).alias("name"), "length"
     )

@@ -28,22 +28,22 @@ def scan_text(
 
 
 def scan_lines_with_position(
-    spark: SparkSession, root: str, glob: str | None = None
+    spark: SparkSession, root: str, glob: str | None = None, folders: list[str] | None = None, as_stored: bool = False
 ) -> DataFrame:
-    """Read every file below ``root`` as rows (file_path, line_no, value).
+    """Read every file below ``root``, or only below some of its ``folders``, as rows (file_path, line_no, value).
 
     ``file_path`` is relative to ``root`` and ``line_no`` is the 1-based
     position of the line in its file.  Large files are split across tasks:
     lines are numbered within each split, and the line counts of the splits
     before it are added.  Lines end at ``\\n`` and lose one trailing carriage
-    return.  Empty lines are rows; the newline that ends the last line does not
+    return, unless wanted ``as_stored``.  Empty lines are rows; the newline that ends the last line does not
     start another.
     """
     reader = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     split = ["abs_path", "split_start"]
-    lines = reader.load(root).select(
+    lines = reader.load(folders or root).select(
         "value",
         plain_path("_metadata.file_path").alias("abs_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -57,7 +57,7 @@ def scan_lines_with_position(
     return lines.join(starts, split).select(
         F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path).alias("file_path"),
         (F.col("row_id") + F.col("shift")).cast("int").alias("line_no"),
-        line_text("value").alias("value"),
+        F.col("value") if as_stored else line_text("value").alias("value"),
     )
 
 

@@ -22,7 +22,7 @@ def _brute(links: dict[int, int | None]):
             depth[e], top[e] = None, None
     direct, total = {}, {}
     for e in links:
-        if parent[e] is not None:
+        if parent[e] not in (None, e):
             direct[parent[e]] = direct.get(parent[e], 0) + 1
         seen, cur = set(), parent[e]
         while cur is not None and cur not in seen:
@@ -62,3 +62,8 @@ def test_random_forests_with_cycles(spark):
             roll = rng.random()
             links[e] = None if roll < 0.08 else (rng.randint(1, n + 5) if roll < 0.2 else rng.randint(1, max(1, e - 1)))
         _check(spark, links)
+
+
+def test_nobody_is_their_own_report(spark):
+    df = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "empno int, mgr int")
+    assert [tuple(r) for r in hierarchy.reports(df).collect()] == [(1, 1, 1)]

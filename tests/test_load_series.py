@@ -15,7 +15,7 @@ from loadsmith.jobs.feed_profile import validate_staged_loads
 from loadsmith.operators import employees
 from loadsmith.operators.joins import join_as_of
 from loadsmith.plans import cleanup, compaction, ledger, listed_files, publish
-from loadsmith.sinks.appends import append_loads, key_value
+from loadsmith.sinks.appends import append_loads, compact_loads, key_value, lines_by_load
 
 DAY = dt.datetime(2024, 1, 5)
 A, B, C = "202401050110", "202401050210", "202401070110"
@@ -68,14 +68,43 @@ def test_reloading_a_stamp_replaces_only_its_own_files(spark, scratch):
         assert sorted(r.value for r in held) == ["a0\r", "a1\r", "a2\r", "a3\r", "a4\r", "again"]
 
 
+def test_a_load_can_be_replaced_after_its_lines_were_merged(spark, scratch):
+    root = f"{scratch}/table"
+
+    def load(rows):
+        append_loads(spark.createDataFrame(rows, "load_stamp string, dept string, line_id long, value string"), root, "dept")
+
+    def held():
+        rows = lines_by_load(spark, root).collect()
+        assert sorted(r.value for r in rows) == sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root).collect())
+        return sorted((r.load_stamp, r.value) for r in rows)
+
+    first = {s: [(s, d, i, f"{s} {d} {i}\r") for i, d in enumerate(["10", "10", "20", None])] for s in (A, B, C)}
+    want = sorted((r[0], r[3]) for rows in first.values() for r in rows)
+    load([r for rows in first.values() for r in rows])
+    compact_loads(spark, root)
+    assert held() == want
+    again = [(B, "10", 1, "new"), (B, "30", 2, "new")]
+    for rows in (again, again, first[B]):
+        load(rows)
+        want = sorted([w for w in want if w[0] != B] + [(r[0], r[3]) for r in rows])
+        assert held() == want
+        report = compact_loads(spark, root).collect()
+        assert all(r.files_after == 1 for r in report) and held() == want
+    load(first[B])
+    assert held() == want
+
+
 def test_cleanup_deletes_only_loads_published_whole(spark, scratch):
     lines = _feed(spark, [(_path(s), 1, f"{s}\r") for s in (A, B, C)])
     hours = [(A, "publish", 1, "succeeded"), (B, "publish", -1, "succeeded"), (C, "publish", 1, "failed"), (C, "load", 1, "succeeded")]
     log = spark.createDataFrame(
         [(s, j, DAY + dt.timedelta(hours=h), st) for s, j, h, st in hours] * 2, "load_stamp string, job string, started_at timestamp, status string"
     )
-    for _ in range(2):
-        got = cleanup.stage_unpublished(lines, log, scratch).orderBy("load_stamp").select("state", "n_files", "files_left").collect()
+    staged = cleanup.stage_loads(lines, log, scratch)
+    for deleted in (1, 0):  # a second run deletes nothing more
+        assert cleanup.remove_published(staged) == deleted
+        got = cleanup.files_left(staged).orderBy("load_stamp").select("state", "n_files", "files_left").collect()
         assert [tuple(r) for r in got] == [("published", 1, 0), ("late_lines", 1, 1), ("unpublished", 1, 1)]
         assert _files(scratch) == {_path(B), _path(C)}
         with open(f"{scratch}/{_path(B)}", newline="") as fh:

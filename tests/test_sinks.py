@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import json
+import gzip
 import os
 
+import pytest
+
+from loadsmith.sinks import files
 from loadsmith.sinks import text as sinks
-from loadsmith.sinks.files import JOURNAL, recover, stage_named_files, staged_moves, staging_home, write_named_files
+from loadsmith.sinks.files import recover, staging_home, write_named_files
 from loadsmith.sinks.fs import FileSystem
 
 
@@ -84,20 +87,48 @@ def test_named_files_keep_line_order_and_replace(spark, scratch):
     assert os.path.exists(f"{root}/d=2/b c.txt")
 
 
-def test_journal_left_by_a_stop_is_finished_on_rerun(spark, scratch):
-    root = f"{scratch}/named"
-    fs = FileSystem(spark, root)
-    run = f"{staging_home(root)}/stopped"
-    df = spark.createDataFrame([("x.txt", 1, "x1"), ("y.txt", 1, "y1")], "target string, line_no int, value string")
-    stage_named_files(df, f"{run}/data", "target", "line_no")
-    moves = staged_moves(fs, f"{run}/data", root)
-    # A run stopped after writing its journal and applying one of two moves.
-    fs.write_text(f"{run}/{JOURNAL}", json.dumps({"moves": moves, "remove": []}))
-    fs.rename(*moves[0])
-    assert recover(fs, root) == 1
-    # The local file system keeps hidden checksum files beside data files; they are not part of the tree.
-    assert sorted(f for f in os.listdir(root) if not f.startswith(".")) == ["x.txt", "y.txt"]
-    assert not os.path.exists(run.replace("file:", ""))
+def _visible(folder):
+    """File names without the hidden checksum files that the local file system keeps beside them."""
+    return sorted(f for f in os.listdir(folder) if not f.startswith("."))
+
+
+def test_a_stop_in_any_portion_is_finished_on_rerun(spark, scratch, monkeypatch):
+    rows = [(f"f{i}.txt", 1, f"new {i}") for i in range(7)]
+    df = spark.createDataFrame(rows, "target string, line_no int, value string")
+    old = spark.createDataFrame([("f0.txt", 1, "old 0"), ("stale.txt", 1, "stale")], df.schema)
+    monkeypatch.setattr(files, "PORTION", 2)
+    for stop_at in range(5):  # four portions of moves, one of removals
+        root = f"{scratch}/named-{stop_at}"
+        write_named_files(old, root, "target", "line_no")
+        stale = spark.createDataFrame([(f"{root}/stale.txt",)], "path string")
+        done = []
+
+        def stopping(real):
+            def step(self, steps, *args, **kwargs):
+                if len(done) == stop_at:
+                    raise RuntimeError("stopped")  # a simulated stop
+                done.append(1)
+                return real(self, steps, *args, **kwargs)
+
+            return step
+
+        with monkeypatch.context() as patched:
+            patched.setattr(FileSystem, "rename_all", stopping(FileSystem.rename_all))
+            patched.setattr(FileSystem, "delete_all", stopping(FileSystem.delete_all))
+            with pytest.raises(RuntimeError, match="stopped"):
+                write_named_files(df, root, "target", "line_no", outdated=lambda finals, stale=stale: stale)
+        assert recover(spark, root) == 1
+        assert _visible(root) == sorted(r[0] for r in rows)
+        assert sorted(r.value for r in spark.read.text(root).collect()) == sorted(r[2] for r in rows)
+        assert recover(spark, root) == 0 and os.listdir(staging_home(root)) == []
+
+
+def test_compressed_targets_are_written_compressed(spark, scratch):
+    rows = [("a/x.txt.gz", n, f"line {n}") for n in range(1, 40)] + [("a/y.txt", 1, "plain")]
+    write_named_files(spark.createDataFrame(rows, "target string, line_no int, value string"), scratch, "target", "line_no")
+    with gzip.open(f"{scratch}/a/x.txt.gz", "rt") as fh:
+        assert fh.read().splitlines() == [f"line {n}" for n in range(1, 40)]
+    assert _visible(f"{scratch}/a") == ["x.txt.gz", "y.txt"]
 
 
 def test_observed_counts_come_from_the_write_alone(spark, scratch):
