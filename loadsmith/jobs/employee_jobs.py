@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from loadsmith.jobs.feed_sql import TYPED_FEED_SQL
 from loadsmith.operators import employees
 from loadsmith.operators.joins import last_per_key
+from loadsmith.operators.skew import union_all
+from loadsmith.plans import snapshots
 from loadsmith.session import materialize, run_dir
 from loadsmith.sources import tables
 
@@ -193,3 +195,38 @@ sides AS (
 SELECT day, deptno, sum(here)::BIGINT AS headcount, sum(sal)::DECIMAL(17,2) AS total_sal,
        sum(joined)::BIGINT AS n_joined, sum(gone)::BIGINT AS n_left
 FROM sides GROUP BY day, deptno"""
+
+
+def month_end_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Close every month with a snapshot of the employee table, and tell what late lines changed in it afterwards."""
+    out = run_dir(spark, "month_end_snapshots")
+    lines = materialize(snapshots.dated_lines(tables.emp_lines(spark, root)), "dated-lines")
+    months = lines.agg(F.expr("explode(sequence(min(month), max(month), interval 1 month))").alias("month"))
+    closed = [r.month for r in months.where("month is not null").orderBy("month").collect()]
+    for month in closed:
+        snapshots.close_month(lines, out, month)
+    if not closed:
+        return spark.createDataFrame([], "month_end date, empno int, closed_line_id long, final_line_id long, state string")
+    return union_all(*[snapshots.compare_month(spark, out, month) for month in closed])
+
+
+MONTH_END_SNAPSHOTS_SQL = f"""WITH {TYPED_FEED_SQL},
+lines AS (
+    SELECT v.*, received_at, date_trunc('month', strptime(left(v.load_stamp, 8), '%Y%m%d'))::DATE AS month
+    FROM valid v JOIN emp_lines USING (line_id)
+),
+months AS (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM lines
+),
+last_rows AS (
+    SELECT m.month, empno,
+           arg_max(l, (load_stamp, line_id)) AS final,
+           arg_max(l, (load_stamp, line_id)) FILTER (WHERE received_at < m.month + INTERVAL 1 MONTH) AS closed
+    FROM months m JOIN lines l ON l.month <= m.month GROUP BY m.month, empno
+)
+SELECT last_day(month) AS month_end, empno, closed.line_id AS closed_line_id, final.line_id AS final_line_id,
+       CASE WHEN closed IS NULL THEN 'added'
+            WHEN (closed.ename, closed.job, closed.mgr, closed.hiredate, closed.sal, closed.comm, closed.deptno)
+                 IS DISTINCT FROM (final.ename, final.job, final.mgr, final.hiredate, final.sal, final.comm, final.deptno) THEN 'corrected'
+            ELSE 'same' END AS state
+FROM last_rows"""

@@ -28,10 +28,11 @@ def _split(emp_lines: DataFrame, *keep: str) -> DataFrame:
     return with_line.select("*", feed.split_fields(F.col("line")).alias("fields"))
 
 
-def classify_lines(emp_lines: DataFrame) -> DataFrame:
-    """Every line with its ``reason`` (null when valid) and its typed columns."""
-    split = _split(emp_lines, "line_id", "file_path", "value")
+def classify_lines(emp_lines: DataFrame, *keep: str) -> DataFrame:
+    """Every line with its ``reason`` (null when valid) and its typed columns, and the columns to ``keep``."""
+    split = _split(emp_lines, "line_id", "file_path", "value", *keep)
     return split.select(
+        *keep,
         "line_id",
         "file_path",
         "value",
@@ -58,10 +59,10 @@ def rows_where(df: DataFrame, cond: Column, cols) -> DataFrame:
     return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
 
 
-def valid_lines(emp_lines: DataFrame) -> DataFrame:
-    """Valid lines with line_id, load_stamp and the typed columns."""
-    c = classify_lines(emp_lines)
-    return rows_where(c, F.col("reason").isNull(), ["line_id", "load_stamp", *TYPED_COLUMNS])
+def valid_lines(emp_lines: DataFrame, *keep: str) -> DataFrame:
+    """Valid lines with line_id, load_stamp and the typed columns, and the columns to ``keep``."""
+    c = classify_lines(emp_lines, *keep)
+    return rows_where(c, F.col("reason").isNull(), ["line_id", "load_stamp", *TYPED_COLUMNS, *keep])
 
 
 def rejected_lines(emp_lines: DataFrame) -> DataFrame:
