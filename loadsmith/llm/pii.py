@@ -32,7 +32,7 @@ SETTLED = 1e-4
 MIN_PROBABILITY = 0.9
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_MAILBOX = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+_HOST = re.compile(r"@[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?")
 _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -43,13 +43,14 @@ _FEATURES = 64
 Span = tuple[int, int, int]  # start, end, place in KINDS
 
 
-def _emails(text: str) -> Iterator[Span]:
+def _emails(text: str, host: re.Pattern = _DOMAIN) -> Iterator[Span]:
+    """Mailboxes followed by an @ and a ``host``; both end where their characters do."""
     done, at = 0, text.find("@")
     while at >= 0:
         low = at
         while low > done and text[low - 1] in _MAILBOX_CHARACTERS:
             low -= 1
-        if low < at and (found := _DOMAIN.match(text, at)):
+        if low < at and (found := host.match(text, at)):
             yield low, found.end(), 0
             done = found.end()
         at = text.find("@", max(at + 1, done))
@@ -86,7 +87,7 @@ def _nodes(text: str, found: list[Span]) -> Nodes:
     spans, features, keys, labels = [], [], [], []
     held = 0
     tokens = [m.span() for m in _NUMBER.finditer(text)]
-    tokens += [(low, at + 1 + len(text[at + 1 : at + 65].split(" ")[0])) for low, at in _near_at(text)]
+    tokens += [(low, high) for low, high, _ in _emails(text, _HOST)]
     for start, end in sorted(tokens):
         while held < len(found) and found[held][1] <= start:
             held += 1
@@ -101,15 +102,6 @@ def _nodes(text: str, found: list[Span]) -> Nodes:
     return Nodes(spans, features, keys, labels)
 
 
-def _near_at(text: str) -> Iterator[tuple[int, int]]:
-    at = text.find("@")
-    while at >= 0:
-        found = _MAILBOX.search(text, max(0, at - 64), at)
-        if found:
-            yield found.start(), at
-        at = text.find("@", at + 1)
-
-
 class Graph(NamedTuple):
     """The links of all texts.  Nodes are the tokens of all texts, then a shared node for each repeated key of a text."""
 
@@ -208,7 +200,7 @@ def infer(field: Field, texts: list[Nodes]) -> np.ndarray:
 
 
 def train(docs: DataFrame, text_col: str = "text") -> Field:
-    """Fit on at most ``TRAIN_DOCS`` texts that hold a digit or an @, picked by a hash."""
+    """Fit on at most ``TRAIN_DOCS`` texts that hold a digit or an @, picked by a hash among those below 20,000 characters."""
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]") & (F.length("text") < 20_000))
     return fit(sorted(hash_sample(texts, "text", TRAIN_DOCS).toArrow()["text"].to_pylist()))
 
