@@ -230,3 +230,32 @@ SELECT last_day(month) AS month_end, empno, closed.line_id AS closed_line_id, fi
                  IS DISTINCT FROM (final.ename, final.job, final.mgr, final.hiredate, final.sal, final.comm, final.deptno) THEN 'corrected'
             ELSE 'same' END AS state
 FROM last_rows"""
+
+
+def pay_report_with_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount and pay by department, job and year of hire, with subtotals and a grand total.
+
+    Totals come from counts per salary, which are small however many employees
+    a group has, so no task gathers the salaries of a whole level.
+    """
+    return employees.pay_report(employees.current_employees(_valid(spark, root)))
+
+
+PAY_REPORT_WITH_SUBTOTALS_SQL = f"""WITH {TYPED_FEED_SQL},
+paid AS (SELECT deptno, upper(trim(job)) AS job, year(hiredate)::INTEGER AS hire_year, sal FROM current_emp)
+SELECT (3 - (GROUPING(deptno) + GROUPING(job) + GROUPING(hire_year)))::INTEGER AS level, deptno, job, hire_year,
+       count(*)::BIGINT AS headcount, sum(sal)::DECIMAL(17, 2) AS total_sal, median(sal::DOUBLE) AS median_sal
+FROM paid GROUP BY ROLLUP (deptno, job, hire_year)"""
+
+
+def pay_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Place every current employee's pay within their department and job, and compare it with their manager's."""
+    return employees.pay_standing(materialize(employees.current_employees(_valid(spark, root)), "current-employees"))
+
+
+PAY_STANDING_SQL = f"""WITH {TYPED_FEED_SQL},
+staff AS (SELECT empno, deptno, upper(trim(job)) AS job, sal, mgr FROM current_emp)
+SELECT s.empno, s.deptno, s.job, s.sal, rank() OVER (PARTITION BY s.deptno ORDER BY s.sal DESC)::BIGINT AS dept_rank,
+       s.sal::DOUBLE / nullif(sum(s.sal) OVER (PARTITION BY s.deptno), 0)::DOUBLE AS dept_share,
+       median(s.sal::DOUBLE) OVER (PARTITION BY s.job) AS job_median, m.sal AS manager_sal, s.sal > m.sal AS above_manager
+FROM staff s LEFT JOIN staff m ON s.mgr = m.empno AND m.empno <> s.empno"""

@@ -232,3 +232,19 @@ SELECT load_stamp, accepted, n_lines, CASE WHEN accepted THEN coalesce(n_quarant
        coalesce(n_unchanged, 0)::BIGINT AS n_unchanged,
        sum(coalesce(n_inserted, 0)) OVER (ORDER BY load_stamp)::BIGINT AS table_rows
 FROM loads LEFT JOIN bad USING (load_stamp) LEFT JOIN changes USING (load_stamp)"""
+
+
+def compaction_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that were active while a compaction was replacing files, since readers can then miss or double rows."""
+    return runs.compaction_conflicts(tables.load_runs(spark, root))
+
+
+COMPACTION_CONFLICTS_SQL = """
+WITH runs AS (
+    SELECT min(run_id) AS run_id, job, started_at, ended_at FROM load_runs
+    WHERE ended_at IS NOT NULL GROUP BY job, load_stamp, attempt, started_at, ended_at, status
+)
+SELECT a.run_id AS compact_run_id, b.run_id AS other_run_id, b.job AS other_job,
+       greatest(a.started_at, b.started_at) AS overlap_start, least(a.ended_at, b.ended_at) AS overlap_end
+FROM runs a JOIN runs b ON a.job = 'compact' AND a.run_id <> b.run_id AND a.started_at < b.ended_at AND b.started_at < a.ended_at
+WHERE b.job <> 'compact' OR a.run_id < b.run_id"""

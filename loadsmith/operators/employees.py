@@ -263,3 +263,44 @@ def daily_headcount(states: DataFrame, last_day) -> DataFrame:
         F.when(first, F.col("n_joined")).otherwise(0).alias("n_joined"),
         F.when(first, F.col("n_left")).otherwise(0).alias("n_left"),
     )
+
+
+def pay_report(current: DataFrame) -> DataFrame:
+    """headcount, total_sal and median_sal of current employees by deptno, job and hire_year, with subtotals.
+
+    ``level`` tells by how many of the three a row is grouped; the others are
+    null.  Jobs are compared without surrounding spaces and in upper case.
+    """
+    group = ["deptno", "job", "hire_year"]
+    paid = current.select("deptno", F.upper(F.trim("job")).alias("job"), F.year("hiredate").alias("hire_year"), "sal")
+    counts = paid.groupBy(*group, "sal").agg(F.count(F.lit(1)).alias("n"))
+    level = (3 - F.grouping("deptno") - F.grouping("job") - F.grouping("hire_year")).cast("int")
+    return counts.rollup(*group).agg(
+        level.alias("level"),
+        F.sum("n").alias("headcount"),
+        F.sum(F.col("sal") * F.col("n")).cast("decimal(17,2)").alias("total_sal"),
+        F.percentile("sal", 0.5, F.col("n")).alias("median_sal"),
+    ).select("level", *group, "headcount", "total_sal", "median_sal")
+
+
+def pay_standing(current: DataFrame) -> DataFrame:
+    """Every current employee's pay beside that of their department, job and manager.
+
+    Ranks, sums and medians come from the number of employees per salary, so a
+    department with most employees is no larger to rank than its distinct
+    salaries.  Nobody counts as their own manager.
+    """
+    staff = current.select("empno", "deptno", F.upper(F.trim("job")).alias("job"), "sal", "mgr")
+    paid = staff.groupBy("deptno", "sal").agg(F.count(F.lit(1)).alias("n"))
+    dept = Window.partitionBy("deptno")
+    higher = dept.orderBy(F.desc("sal")).rowsBetween(Window.unboundedPreceding, -1)
+    paid = paid.select(
+        "deptno", "sal", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("dept_rank"),
+        F.try_divide(F.col("sal").cast("double"), F.sum(F.col("sal") * F.col("n")).over(dept).cast("double")).alias("dept_share"),
+    )
+    medians = staff.groupBy("job", "sal").agg(F.count(F.lit(1)).alias("n")).groupBy("job").agg(F.percentile("sal", 0.5, F.col("n")).alias("job_median"))
+    managers = staff.select(F.col("empno").alias("mgr"), F.col("sal").alias("manager_sal"))
+    manager_sal = F.when(F.col("mgr") != F.col("empno"), F.col("manager_sal"))
+    return staff.join(paid, ["deptno", "sal"]).join(medians, "job").join(managers, "mgr", "left").select(
+        "empno", "deptno", "job", "sal", "dept_rank", "dept_share", "job_median", manager_sal.alias("manager_sal"), (F.col("sal") > manager_sal).alias("above_manager")
+    )
