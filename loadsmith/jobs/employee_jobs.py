@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from loadsmith.jobs.feed_sql import TYPED_FEED_SQL
 from loadsmith.operators import employees
 from loadsmith.operators.joins import last_per_key
+from loadsmith.operators.repairs import repair_quarantine
 from loadsmith.operators.skew import union_all
 from loadsmith.plans import snapshots
 from loadsmith.session import materialize, run_dir
+from loadsmith.sinks.versions import read_version, write_version
 from loadsmith.sources import tables
 
 
@@ -259,3 +261,37 @@ SELECT s.empno, s.deptno, s.job, s.sal, rank() OVER (PARTITION BY s.deptno ORDER
        s.sal::DOUBLE / nullif(sum(s.sal) OVER (PARTITION BY s.deptno), 0)::DOUBLE AS dept_share,
        median(s.sal::DOUBLE) OVER (PARTITION BY s.job) AS job_median, m.sal AS manager_sal, s.sal > m.sal AS above_manager
 FROM staff s LEFT JOIN staff m ON s.mgr = m.empno AND m.empno <> s.empno"""
+
+
+def repair_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Repair quarantined lines whose fault has one clear reading, and merge them into the current employee table.
+
+    Every repaired line tells whether it is now its employee's current one.
+    """
+    out = run_dir(spark, "repair_bad_lines")
+    lines = materialize(employees.classify_lines(tables.emp_lines(spark, root)), "classified-lines")
+    write_version(lines.where(F.col("reason").isNotNull()).select("line_id", "load_stamp", "reason", "value"), f"{out}/quarantine")
+    write_version(employees.merge_current(None, lines.where(F.col("reason").isNull())), f"{out}/current")
+    repaired = repair_quarantine(spark, f"{out}/quarantine", f"{out}/current")
+    current = read_version(spark, f"{out}/current").select("empno", F.struct("load_stamp", "line_id").alias("latest"))
+    is_current = F.struct("load_stamp", "line_id").eqNullSafe(F.col("latest"))
+    return repaired.join(current, "empno").select("line_id", *employees.TYPED_COLUMNS, is_current.alias("is_current"))
+
+
+# The repairs applied to the text of the rejected lines, which then take the place of the feed.
+_MENDED_FEED_SQL = TYPED_FEED_SQL.replace("FROM emp_lines", "FROM mended_lines")
+REPAIR_BAD_LINES_SQL = f"""WITH rejected AS (
+    WITH {TYPED_FEED_SQL} SELECT line_id, fs FROM classified WHERE reason IN ('too_many_fields', 'bad_value')
+),
+mended_lines AS (
+    SELECT e.* REPLACE (CASE WHEN r.line_id IS NULL THEN e.value ELSE array_to_string(list_transform(r.fs[:8], lambda x, i:
+        CASE WHEN i = 4 AND upper(trim(x)) = 'NULL' THEN ''
+             WHEN i = 5 THEN regexp_replace(x, '^([0-9][0-9])/([0-9][0-9])/([0-9][0-9][0-9][0-9])$', '\\3-\\2-\\1')
+             WHEN i IN (6, 7) AND regexp_full_match(trim(x), '[+-]?[0-9][0-9]?[0-9]?(,[0-9][0-9][0-9])+([.][0-9]*)?') THEN replace(x, ',', '')
+             ELSE x END), chr(9)) END AS value)
+    FROM emp_lines e LEFT JOIN (SELECT DISTINCT line_id, fs FROM rejected) r USING (line_id)
+),
+{_MENDED_FEED_SQL}
+SELECT line_id, empno, ename, job, mgr, hiredate, sal, comm, deptno, latest = 1 AS is_current
+FROM (SELECT *, rank() OVER (PARTITION BY empno ORDER BY load_stamp DESC, line_id DESC) AS latest FROM valid)
+WHERE line_id IN (SELECT line_id FROM rejected)"""
