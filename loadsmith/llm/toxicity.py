@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,8 @@ TRAIN_CHARS = 6000
 DECAY = 0.7
 SPAN = 7
 LANDMARKS = 160
+#: Words of clean texts that never count as toxic, the likeliest errors of the machine.
+HARMLESS = 3000
 #: Longer words are read in windows of this many letters, overlapping by half.
 WORD_CHARS = 32
 #: The score where toxic and clean texts part, and how steeply it rises there.
@@ -37,27 +39,43 @@ SLOPE = 6.0
 #: Distinct words whose scores a task remembers.
 REMEMBERED = 300_000
 
+#: Share of chance finds among the words taken as toxic at first.
+CHANCE_SHARE = 0.05
+#: Toxic texts that the calibration needs, each scored by a machine not fitted on it.
+CALIBRATION_DOCS = 50
+FOLDS = 5
+
 _SYMBOLS = 64
 #: Marks inside a word are put in to hide it; they go before words are compared.
 _MARKS = str.maketrans("", "", string.punctuation)
 _SPACED = re.compile(r" \S \S \S(?: \S)*(?!\S)")
+#: Letters of scripts that set no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{2,}")
 _GAPS = [(a, b) for a in range(1, SPAN) for b in range(1, SPAN - a)]
 
 
 class Model(NamedTuple):
-    """Weights per letter triple, the letters they are for, and the calibration of a text's best word."""
+    """Weights per letter triple, the letters they are for, harmless words, and the calibration of a text's best word."""
 
-    letters: dict[int, int]
+    letters: np.ndarray
     weights: np.ndarray
+    harmless: frozenset[str]
     slope: float
     shift: float
 
 
 def _units(text: str) -> set[str]:
-    """The distinct words of a text; letters set apart by spaces also count as one word."""
+    """The distinct words of a text; letters set apart by spaces also count as one word.
+
+    Scripts without spaces are read as all their runs of two and of three letters.
+    """
     text = text.lower()
     found = {w if w.isalnum() else w.translate(_MARKS) for w in set(text.split())}
     found.update(m.replace(" ", "").translate(_MARKS) for m in _SPACED.findall(" " + text))
+    for word in [w for w in found if not w.isascii() and _UNSPACED.search(w)]:
+        found.remove(word)
+        found.update(_UNSPACED.sub(" ", word).split())
+        found.update(m[k : k + n] for m in _UNSPACED.findall(word) for n in (2, 3) for k in range(len(m) - n + 1))
     found.discard("")
     for word in [w for w in found if len(w) > WORD_CHARS]:
         found.remove(word)
@@ -74,12 +92,21 @@ def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, np.pad(codes, ((0, 0), (1, 1)), constant_values=1)
 
 
-def _symbols(codes: np.ndarray, letters: dict[int, int]) -> np.ndarray:
-    table = np.zeros(0x400, np.int32)
-    for point, symbol in letters.items():
-        if point < len(table):
-            table[point] = symbol
-    return np.where(codes < len(table), table[np.minimum(codes, len(table) - 1)], 0)
+def _letters(words: Iterable[str]) -> np.ndarray:
+    """The symbol of every code point up to the last one in the words; 0 for letters they do not have.
+
+    The most frequent letters have a symbol each, the others share these.
+    """
+    seen = Counter(ord(c) for w in words for c in w)
+    table = np.zeros(max(seen, default=1) + 1, np.int32)
+    for i, (point, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))):
+        table[point] = 2 + i % (_SYMBOLS - 2)
+    table[1] = 1
+    return table
+
+
+def _symbols(codes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    return np.where(codes < len(letters), letters[np.minimum(codes, len(letters) - 1)], 0)
 
 
 def _triples(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -95,7 +122,7 @@ def _norm(n: int) -> float:
     return sum(max(0, n - a - b) * DECAY ** (2 * (a + b - 2)) for a, b in _GAPS) ** 0.5 or 1.0
 
 
-def _word_scores(words: list[str], letters: dict[int, int], weights: np.ndarray) -> np.ndarray:
+def _word_scores(words: list[str], letters: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Sum of the triples' weights (one column each) of every word."""
     out = np.zeros((len(words), *weights.shape[1:]), np.float32)
     for at, codes in _by_length(words):
@@ -106,7 +133,7 @@ def _word_scores(words: list[str], letters: dict[int, int], weights: np.ndarray)
     return out
 
 
-def _landmark_triples(landmarks: list[str], letters: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+def _landmark_triples(landmarks: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The landmarks in the kernel's space: a place for every triple they have, and their values there."""
     rows, keys, values = [], [], []
     for at, codes in _by_length(landmarks):
@@ -123,58 +150,77 @@ def _landmark_triples(landmarks: list[str], letters: dict[int, int]) -> tuple[np
     return where, space
 
 
-def _machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, both classes weighing the same."""
+def _near(words: list[str], landmarks: list[str], letters: np.ndarray) -> np.ndarray:
+    """The kernel between words and landmarks."""
+    where, space = _landmark_triples(landmarks, letters)
+    out = np.zeros((len(words), len(landmarks)), np.float32)
+    for at, codes in _by_length(words):
+        symbols = _symbols(codes, letters)
+        for k in range(0, len(at), 2000):
+            for keys, gap in _triples(symbols[k : k + 2000]):
+                for column in where[keys].T:
+                    out[at[k : k + 2000]] += gap * space[column]
+        out[at] /= _norm(codes.shape[1])
+    return out
+
+
+def _machine(x: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 10.0) -> np.ndarray:
+    """A linear support vector machine with squared hinge loss on weighted rows, both classes weighing the same."""
     x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float64)
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * cost * 1000
+    share = weight * np.where(y > 0, 0.5 / weight[y > 0].sum(), 0.5 / weight[y < 0].sum()) * cost * 1000
     w = np.zeros(x.shape[1])
     for _ in range(30):
         inside = y * (x @ w) < 1
-        own, weight = x[inside], share[inside]
-        new = np.linalg.solve((own * weight[:, None]).T @ own + np.eye(len(w)), own.T @ (weight * y[inside]))
+        own, part = x[inside], share[inside]
+        new = np.linalg.solve((own * part[:, None]).T @ own + np.eye(len(w)), own.T @ (part * y[inside]))
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
     return w
 
 
-def fit(texts: list[str], toxic: list[int], seed: int = 1) -> Model | None:
-    """Fit the machine on labelled texts; None if a class is missing.
+def _suspects(units: list[set[str]], toxic: list[int], bad: Counter, good: Counter) -> list[str]:
+    """The first guess at toxic words: never in clean texts, and in more toxic ones than chance explains.
 
-    Every fifth text is kept for the calibration, which so sees scores of words
-    that the machine was not fitted on.
+    A word found in n texts has all of them toxic by chance with the toxic
+    texts' share of all words to the power of n.
+    """
+    share = sum(len(u) for u, y in zip(units, toxic, strict=True) if y) / max(1, sum(map(len, units)))
+    by_chance, found = Counter(), Counter()
+    for w in bad.keys() | good.keys():
+        n = bad[w] + good[w]
+        by_chance[n] += share**n
+        found[n] += w not in good
+    least, chance, real = max(found, default=0) + 1, 0.0, 0
+    for n in sorted(found, reverse=True):
+        chance, real = chance + by_chance[n], real + found[n]
+        if chance <= CHANCE_SHARE * real:
+            least = n
+    only_bad = sorted((w for w in bad if w not in good), key=lambda w: (-bad[w], w))
+    return [w for w in only_bad if bad[w] >= least] or only_bad or sorted(bad)
+
+
+def _fit_words(units: list[set[str]], toxic: list[int], letters: np.ndarray, seed: int) -> tuple[np.ndarray, frozenset[str]]:
+    """The machine fitted on the words of labelled texts, as a weight for every letter triple.
+
+    With it come the words that it takes for the most toxic ones though more clean
+    texts have them than toxic ones, at most ``HARMLESS``.
     """
-    everything, all_toxic = [sorted(_units(t)) for t in texts], toxic
-    fitted = [i for i in range(len(texts)) if i % 5] if len(texts) >= 100 else range(len(texts))
-    units, toxic = [everything[i] for i in fitted], [toxic[i] for i in fitted]
     bad = Counter(w for u, y in zip(units, toxic, strict=True) if y for w in u)
     good = Counter(w for u, y in zip(units, toxic, strict=True) if not y for w in u)
-    n_bad = sum(1 for y in toxic if y)
-    if not n_bad or n_bad == len(toxic):
-        return None
     rng = np.random.default_rng(seed)
-    # The first guess at toxic words: often in toxic documents, never in clean ones.
-    guess = [w for w, n in bad.most_common() if w not in good and n >= max(2, n_bad // 50)] or [w for w in bad if w not in good] or list(bad)
+    guess = _suspects(units, toxic, bad, good)
     clean = sorted(good)
     picked = [clean[i] for i in rng.permutation(len(clean))]
-    landmarks = guess[: LANDMARKS * 2 // 3] + picked[: LANDMARKS // 3]
-    seen = Counter(ord(c) for w in landmarks + guess for c in w if ord(c) < 0x400)
-    letters = {1: 1} | {c: i + 2 for i, (c, _) in enumerate(seen.most_common(_SYMBOLS - 2))}
-
+    against = picked[:15_000]
+    # Clean words much like a suspect one, and others, help to tell them apart.
+    landmarks = guess[: LANDMARKS // 2]
+    alike = _near(against, landmarks, letters).max(axis=1, initial=0)
+    landmarks = landmarks + [against[i] for i in np.argsort(-alike, kind="stable")[: LANDMARKS // 3]] + picked[-LANDMARKS // 6 :]
+    landmarks = list(dict.fromkeys(landmarks))
     where, space = _landmark_triples(landmarks, letters)
 
-    def near(words: list[str]) -> np.ndarray:
-        out = np.zeros((len(words), len(landmarks)), np.float32)
-        for at, codes in _by_length(words):
-            symbols = _symbols(codes, letters)
-            for k in range(0, len(at), 2000):
-                for keys, gap in _triples(symbols[k : k + 2000]):
-                    for column in where[keys].T:
-                        out[at[k : k + 2000]] += gap * space[column]
-            out[at] /= _norm(codes.shape[1])
-        return out
-
-    values, vectors = np.linalg.eigh(near(landmarks).astype(np.float64))
+    values, vectors = np.linalg.eigh(_near(landmarks, landmarks, letters).astype(np.float64))
     whiten = vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])
 
     def weights_of(w: np.ndarray) -> np.ndarray:
@@ -182,13 +228,13 @@ def fit(texts: list[str], toxic: list[int], seed: int = 1) -> Model | None:
         folded = (space @ (whiten @ w[:-1])).astype(np.float32)
         return folded[where]
 
-    against = picked[:15_000]
     positive = positive_guess = set(guess[:2000])
     w = np.zeros(1)
     for _ in range(4):
         words = sorted(positive) + against
         y = np.r_[np.ones(len(positive)), -np.ones(len(words) - len(positive))]
-        w = _machine(near(words) @ whiten, y)
+        often = np.array([good[x] if x in good else 1 for x in words], np.float64)  # a word of many clean texts weighs more
+        w = _machine(_near(words, landmarks, letters) @ whiten, y, often)
         table = weights_of(w)
         hard = np.argsort(-_word_scores(picked, letters, table))[:3000]
         against = sorted(set(against[:15_000]) | {picked[i] for i in hard})
@@ -198,20 +244,51 @@ def fit(texts: list[str], toxic: list[int], seed: int = 1) -> Model | None:
         best = {max(u, key=scores.__getitem__) for u in left}
         positive = positive_guess | {x for x in best if x not in good and scores[x] > 0}
 
-    kept = sorted(set(range(len(texts))) - set(fitted)) or list(fitted)
-    top = _best([set(everything[i]) for i in kept], letters, weights_of(w), {})
-    y = np.array([1.0 if all_toxic[i] else 0.0 for i in kept])
+    table = weights_of(w)
+    hardest = np.argsort(-_word_scores(picked, letters, table), kind="stable")[:HARMLESS]
+    return table, frozenset(picked[i] for i in hardest if good[picked[i]] > bad[picked[i]])
+
+
+def fit(texts: list[str], toxic: list[int], seed: int = 1) -> Model | None:
+    """Fit the machine on labelled texts; None if a class is missing.
+
+    The calibration uses scores from machines that were fitted without the
+    scored texts: a fifth of the texts at a time, until it has seen
+    ``CALIBRATION_DOCS`` toxic ones or all texts.
+    """
+    n_bad = sum(1 for y in toxic if y)
+    if not n_bad or n_bad == len(toxic):
+        return None
+    units = [_units(t) for t in texts]
+    letters = _letters(w for u, y in zip(units, toxic, strict=True) if y for w in u)
+    labels = {True: 0, False: 0}
+    fold = []  # every fold gets its share of both classes
+    for y in toxic:
+        fold.append(labels[bool(y)] % FOLDS)
+        labels[bool(y)] += 1
+    weights, harmless = _fit_words(units, toxic, letters, seed)
+    kept, tops = [], []
+    for k in range(FOLDS):
+        apart, rest = [i for i, f in enumerate(fold) if f == k], [i for i, f in enumerate(fold) if f != k]
+        if sum(1 for i in kept if toxic[i]) >= CALIBRATION_DOCS or len({bool(toxic[i]) for i in rest}) < 2:
+            break
+        own = _fit_words([units[i] for i in rest], [toxic[i] for i in rest], letters, seed)
+        tops.append(_best([units[i] for i in apart], letters, *own, {}))
+        kept += apart
+    top = np.concatenate(tops) if tops else _best(units, letters, weights, harmless, {})
+    kept = kept or list(range(len(texts)))
+    y = np.array([1.0 if toxic[i] else 0.0 for i in kept])
     order = np.argsort(top)
     wrong = np.r_[(y == 0).sum(), (y == 0).sum() + np.cumsum(np.where(y[order] > 0, 1, -1))]
     cuts = np.flatnonzero(wrong == wrong.min())  # of all cuts with the fewest errors, the middle of the widest gap
     edges = np.r_[top[order[0]] - 1, top[order], top[order[-1]] + 1]
     cut = max(cuts, key=lambda k: edges[k + 1] - edges[k])
     middle = float(edges[cut] + edges[cut + 1]) / 2
-    return Model(letters, weights_of(w), SLOPE, float(np.log(CUT_SCORE / (1 - CUT_SCORE)) - SLOPE * middle))
+    return Model(letters, weights, harmless, SLOPE, float(np.log(CUT_SCORE / (1 - CUT_SCORE)) - SLOPE * middle))
 
 
-def _best(units: list[set[str]], letters: dict[int, int], weights: np.ndarray, known: dict[str, float]) -> np.ndarray:
-    """The highest word score of every text, at least -2 (also for a text without words)."""
+def _best(units: list[set[str]], letters: np.ndarray, weights: np.ndarray, harmless: frozenset[str], known: dict[str, float]) -> np.ndarray:
+    """The highest word score of every text, at least -2 (also for a text without words but harmless ones)."""
     fresh = list(set().union(*units).difference(known))
     if len(known) + len(fresh) > REMEMBERED:
         known.clear()
@@ -219,6 +296,7 @@ def _best(units: list[set[str]], letters: dict[int, int], weights: np.ndarray, k
     for k in range(0, len(fresh), 20_000):
         part = fresh[k : k + 20_000]
         known.update(zip(part, _word_scores(part, letters, weights).tolist(), strict=True))
+        known.update(dict.fromkeys(harmless.intersection(part), -2.0))
     return np.array([max(map(known.__getitem__, u), default=-2.0) for u in units]).clip(-2.0)
 
 
@@ -258,7 +336,7 @@ def score_toxicity(docs: DataFrame, model: Model | None, text_col: str = "text",
             out = []
             for k in range(0, len(texts), 256):
                 units = [_units(t or "") for t in texts.slice(k, 256).to_pylist()]
-                best = _best(units, model.letters, model.weights, known)
+                best = _best(units, model.letters, model.weights, model.harmless, known)
                 out.append(1 / (1 + np.exp(-np.clip(model.slope * best + model.shift, -30, 30))))
             yield pa.array(np.concatenate(out) if out else np.empty(0))
 

@@ -28,6 +28,26 @@ def test_toxicity_finds_held_out_and_disguised_insults(spark):
     assert toxicity.train(docs, labels.where("toxic = 0")) is None
 
 
+def test_insults_of_every_script_are_learnt():
+    rng = random.Random(3)
+    scripts = {
+        "cyrillic": (["та", "ри", "но", "ель", "су", "жда"], ["грымбвут", "дуркфиз"], " "),
+        "han": (list("天地人山水火木金土日月星"), ["愚蠢", "混蛋"], ""),
+    }
+    for syllables, insults, space in scripts.values():
+        texts, toxic = [], []
+        for i in range(500):
+            words = ["".join(rng.choice(syllables) for _ in range(rng.randint(1, 4))) for _ in range(20)]
+            if i % 8 == 0:
+                words[rng.randrange(20)] = rng.choice(insults)
+            texts.append(space.join(words))
+            toxic.append(int(i % 8 == 0))
+        model = toxicity.fit(texts[:250], toxic[:250])  # 32 toxic texts
+        best = toxicity._best([toxicity._units(t) for t in texts[250:]], model.letters, model.weights, model.harmless, {})
+        said = model.slope * best + model.shift > -0.847  # a score of 0.3
+        assert sum(s == bool(y) for s, y in zip(said, toxic[250:], strict=True)) >= 245
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href="/a">Menu</a></ul></nav>
 <{tag}><h1>Head {n}</h1><p>First &amp; <b>second</b>   line, with some length to it.<br>More.<p>Last words of the {n}th text, a long one.</{tag}>
 <div class="{box}">Buy now</div><footer>&copy; us</footer><script>var t="</p>";</script></body></html>"""
