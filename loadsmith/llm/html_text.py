@@ -34,10 +34,11 @@ TREE_DEPTH = 4
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    # Quotes enclose a value only right after the equals sign; elsewhere they are letters like any other.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s<>\"'][^\s<>]*+)?+)*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ATTRIBUTE = re.compile(r"(?<![^\s\"'/])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -46,6 +47,8 @@ _INLINE = frozenset(
 #: Elements that end when another of their kind begins.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _MAIN = frozenset(["article", "main"])
+#: Elements whose ids are often made from the words of a heading, so that they say nothing about their place on the page.
+_HEADED = frozenset("section article main h1 h2 h3 h4 h5 h6".split())
 #: Element names and parts of class, id and role values that customarily mark what surrounds an article.
 SURROUNDINGS = frozenset(
     "ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs button comment comments complementary consent contentinfo "
@@ -53,7 +56,6 @@ SURROUNDINGS = frozenset(
     "notice notices notification pager pagination popup promo promoted promotion recommended related reply replies search share sharing sidebar "
     "signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
-FEATURES = 12
 
 
 class Node(NamedTuple):
@@ -61,6 +63,8 @@ class Node(NamedTuple):
     marked: bool  # names itself as surroundings
     main: bool
     text: str | None  # of a run of text; None for an element
+    linked: int = 0  # characters of the text that lie in links
+    id_marked: bool = False  # its id has a word that marks surroundings
 
 
 def parse(page: str) -> list[Node]:
@@ -68,19 +72,22 @@ def parse(page: str) -> list[Node]:
     nodes = [Node(-1, False, False, None)]
     stack: list[tuple[str, int]] = [("", 0)]  # open elements: name, node
     run: list[str] = []
-    linked = [0]
+    linked: list[str] = []
+    in_link = False
 
     def flush() -> None:
-        text = " ".join(html.unescape("".join(run)).split()) if run else ""
+        text, link = (" ".join(html.unescape("".join(x)).split()) if x else "" for x in (run, linked))
         run.clear()
+        linked.clear()
         if text:
-            nodes.append(Node(stack[-1][1], linked[0] > 0, False, text))
-        linked[0] = 0
+            nodes.append(Node(stack[-1][1], False, False, text, min(len(link), len(text))))
 
     done = 0
     for m in _TOKEN.finditer(page):
         if m.start() > done:
             run.append(page[done : m.start()])
+            if in_link:
+                linked.append(run[-1])
         done = m.end()
         name = (m[3] or "").lower()
         if not name:
@@ -88,8 +95,8 @@ def parse(page: str) -> list[Node]:
         if name in _INLINE:
             if name == "br":
                 run.append(" ")
-            elif name == "a" and not m[2]:
-                linked[0] += 1
+            elif name == "a":
+                in_link = not m[2] and "href" in m[4].lower()
             continue
         flush()
         if m[2]:
@@ -99,12 +106,17 @@ def parse(page: str) -> list[Node]:
             continue
         if name in _SELF_CLOSING and stack[-1][0] == name:
             stack.pop()
-        values = " ".join("".join(x) for x in _ATTRIBUTE.findall(m[4])) if m[4] else ""
-        marked = name in SURROUNDINGS or bool(values) and not SURROUNDINGS.isdisjoint(_PART.findall(values.lower()))
-        nodes.append(Node(stack[-1][1], marked, name in _MAIN, None))
+        by_id = by_class = False
+        for attribute, *value in _ATTRIBUTE.findall(m[4]) if m[4] else ():
+            if not SURROUNDINGS.isdisjoint(_PART.findall("".join(value).lower())):
+                by_id, by_class = by_id or attribute.lower() == "id", by_class or attribute.lower() != "id"
+        marked = name in SURROUNDINGS or by_class or (by_id and name not in _HEADED)
+        nodes.append(Node(stack[-1][1], marked, name in _MAIN, None, id_marked=by_id))
         if name not in _VOID and not m[4].endswith("/"):
             stack.append((name, len(nodes) - 1))
     run.append(page[done:])
+    if in_link:
+        linked.append(run[-1])
     flush()
     return nodes
 
@@ -120,10 +132,10 @@ def describe(nodes: list[Node]) -> tuple[np.ndarray, np.ndarray | None]:
         if i:
             depth[i], place[i] = depth[node.parent] + 1, children[node.parent]
             children[node.parent] += 1
-            marked[i] = marked[node.parent] or (node.marked and node.text is None)
+            marked[i] = marked[node.parent] or node.marked
             main[i] = main[node.parent] or node.main
         length = len(node.text or "")
-        below[i] = length, length * (node.marked and node.text is not None), node.text is not None, node.text is None
+        below[i] = length, node.linked, node.text is not None, node.text is None
     kept = main & ~marked
     for i in range(n - 1, 0, -1):
         parent = nodes[i].parent
@@ -132,11 +144,11 @@ def describe(nodes: list[Node]) -> tuple[np.ndarray, np.ndarray | None]:
     up = np.array([max(0, x.parent) for x in nodes])
     text = np.array([x.text is not None for x in nodes])
     stops = np.array([sum(map((x.text or "").count, ".,!?")) for x in nodes])
-    own = np.array([x.marked and x.text is None for x in nodes])
+    own = np.array([x.marked for x in nodes])
     chars = np.maximum(below[:, 0], 1)
     columns = [
         np.log1p(below[:, 0]), below[:, 1] / chars, below[:, 0] / (below[:, 2] + below[:, 3]), below[:, 2], below[:, 3],
-        own, marked, depth, place / np.maximum(children[up], 1), children[up], text, stops / chars,
+        own, marked, depth, place / np.maximum(children[up], 1), children[up], text, stops / chars, [x.id_marked for x in nodes],
     ]
     return np.column_stack(columns).astype(np.float64), kept if any(x.main for x in nodes) else None
 
@@ -220,7 +232,8 @@ def extract_text(pages: DataFrame, trees: Trees | None, html_col: str = "html",
     """Add the main text of every page, one line per block.
 
     White space inside a block is one space, character references are decoded.
-    A null or empty page, or one without an article, has an empty text.
+    A null or empty page, or one without an article, has an empty text.  A column
+    that already has the name ``text_col`` is replaced.
     """
 
     @F.arrow_udf("string")

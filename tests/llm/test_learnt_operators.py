@@ -61,6 +61,24 @@ def test_page_text_of_marked_and_unmarked_pages(spark):
     for i in range(64):
         assert got[i] == f"Head {i}\nFirst & second line, with some length to it. More.\nLast words of the {i}th text, a long one."
     assert got[64] == got[65] == got[66] == ""
+    trees = html_text.train(pages)
+    odd = "<nav><a href=/>Menu</a></nav><article><p title=it's>Hello there, it's fine</p><section id=\"discussion\"><h2 id='related-work'>Related work</h2><p>Others said so, at length.</p></section></article>"
+    [text] = html_text.extract_text(spark.createDataFrame([(odd,)], "html string"), trees).collect()
+    assert text.text == "Hello there, it's fine\nRelated work\nOthers said so, at length."
+
+
+def test_markup_is_parsed_as_browsers_do():
+    def texts(page):
+        return [(n.text, n.linked) for n in html_text.parse(page) if n.text is not None]
+
+    assert texts('<p title="a>b" data-x=\'<p>\'>one</p>') == [("one", 0)]
+    assert texts("<p class=it's>one</p><p '>two</p>") == [("one", 0), ("two", 0)]
+    assert texts('<p>A long sentence with <a href="/x">one link</a> in it.</p>') == [("A long sentence with one link in it.", 8)]
+    assert texts('<a href="/x"><div>all &amp; of it</div></a><a name="top"><p>none') == [("all & of it", 11), ("none", 0)]
+    assert texts("1 < 2 and <a <b>x</b>") == [("1 < 2 and <a x", 0)]
+    marks = [(n.marked, n.id_marked) for n in html_text.parse('<div id="comments"><section id="discussion"><div class="ad" data-id="menu">') if n.text is None]
+    assert marks == [(False, False), (True, True), (False, True), (True, False)]
+    assert len(html_text.parse("<a b=" * 50_000)) == 2  # never closed
 
 
 def test_pattern_spans_equal_the_plain_patterns():
