@@ -7,7 +7,7 @@ import os
 from loadsmith.sinks import files
 from loadsmith.sinks import text as sinks
 from loadsmith.sinks.fs import FileSystem
-from loadsmith.sources import text
+from loadsmith.sources import small_files, text
 from loadsmith.sources.inventory import list_files
 
 
@@ -66,3 +66,20 @@ def test_partition_folders_are_replaced_whole_and_readable_by_spark(spark, scrat
     assert {tuple(r) for r in sinks.read_partitioned_text(spark, out, keys, with_file=False).collect()} == want
     sinks.sink_overwrite_partitions(df.where("value = 'l1'").replace("l1", "new"), out, keys)
     assert sorted(r.value for r in sinks.read_partitioned_text(spark, out, keys).collect()) == ["l2", "l3", "l4", "new"]
+
+
+def test_a_move_leaves_one_name_whatever_was_there(tmp_path):
+    def names():
+        return sorted(os.listdir(tmp_path))
+
+    def put(name, text):
+        (tmp_path / name).write_text(text)
+
+    new, old = str(tmp_path / "new"), str(tmp_path / "old")
+    for name, text in (("new", "n"), (".new.crc", "sum"), ("old", "o"), (".old.crc", "sum of o")):
+        put(name, text)
+    small_files.move(new, old)
+    assert names() == [".old.crc", "old"] and (tmp_path / "old").read_text() == "n" and (tmp_path / ".old.crc").read_text() == "sum"
+    os.link(old, new)  # as a stop within a move leaves it
+    small_files.move(new, old)
+    assert names() == ["old"] and (tmp_path / "old").read_text() == "n"
