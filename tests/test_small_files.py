@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from loadsmith.sinks import files
 from loadsmith.sinks import text as sinks
 from loadsmith.sinks.fs import FileSystem
@@ -83,3 +85,12 @@ def test_a_move_leaves_one_name_whatever_was_there(tmp_path):
     os.link(old, new)  # as a stop within a move leaves it
     small_files.move(new, old)
     assert names() == ["old"] and (tmp_path / "old").read_text() == "n"
+
+
+@pytest.mark.parametrize("dealt", [0, files.DEALT])
+def test_files_for_the_same_name_replace_each_other_by_turn(spark, scratch, monkeypatch, dealt):
+    monkeypatch.setattr(files, "DEALT", dealt)  # moves made by tasks, and by Spark's driver
+    rows = [(f"{turn}/{name}", f"{name} {turn}", f"out-{name}.txt", turn) for turn in (3, 1, 10, 2) for name in "abcde"]
+    lines = spark.createDataFrame(rows, "target string, value string, name string, turn int")
+    files.write_named_files(lines, f"{scratch}/out", "target", names=lines.select("target", "name", "turn"))
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == [f"{name} 10" for name in "abcde"]
