@@ -94,3 +94,17 @@ def test_files_for_the_same_name_replace_each_other_by_turn(spark, scratch, monk
     lines = spark.createDataFrame(rows, "target string, value string, name string, turn int")
     files.write_named_files(lines, f"{scratch}/out", "target", names=lines.select("target", "name", "turn"))
     assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == [f"{name} 10" for name in "abcde"]
+
+
+def test_a_partition_load_lists_only_the_folders_it_replaces(spark, scratch, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("the whole table was listed")
+
+    rows = [(f"v{i}", f"a:{i % 4}") for i in range(8)]  # a colon is escaped in the folder's name
+    df, out = spark.createDataFrame(rows, "value string, k string"), f"{scratch}/table"
+    sinks.sink_overwrite_partitions(df, out, ["k"])
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "list_files", refuse)
+        sinks.sink_overwrite_partitions(spark.createDataFrame([("new", "a:1"), ("first", "b")], df.schema), out, ["k"])
+    got = sorted((r.value, r.k) for r in sinks.read_partitioned_text(spark, out, ["k"]).collect())
+    assert got == sorted([r for r in rows if r[1] != "a:1"] + [("new", "a:1"), ("first", "b")])
