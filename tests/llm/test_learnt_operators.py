@@ -48,6 +48,22 @@ def test_insults_of_every_script_are_learnt():
         assert sum(s == bool(y) for s, y in zip(said, toxic[250:], strict=True)) >= 245
 
 
+def test_copies_of_toxic_texts_do_not_make_their_other_words_toxic():
+    rng = random.Random(5)
+    syllables = ["th", "er", "on", "an", "re", "he", "in", "ed", "nd", "ha", "at", "en", "es", "of", "or", "nt", "ea", "ti", "to", "st", "tion", "ing"]
+    texts, toxic = [], []
+    for i in range(600):
+        words = ["".join(rng.choice(syllables) for _ in range(rng.randint(1, 4))) for _ in range(rng.randint(20, 60))]
+        if i % 4 == 0:
+            words[rng.randrange(len(words))] = rng.choice(["trash", "moron", "scum", "clown"])
+        texts.append(" ".join(words))
+        toxic.append(int(i % 4 == 0))
+    model = toxicity.fit(texts[:400] + texts[:12:4] * 20, toxic[:400] + [1] * 60)
+    best = toxicity._best([toxicity._units(t) for t in texts[400:]], model.letters, model.weights, model.harmless, {})
+    said = model.slope * best + model.shift > -0.847  # a score of 0.3
+    assert sum(s == bool(y) for s, y in zip(said, toxic[400:], strict=True)) >= 195
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href="/a">Menu</a></ul></nav>
 <{tag}><h1>Head {n}</h1><p>First &amp; <b>second</b>   line, with some length to it.<br>More.<p>Last words of the {n}th text, a long one.</{tag}>
 <div class="{box}">Buy now</div><footer>&copy; us</footer><script>var t="</p>";</script></body></html>"""
