@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadsmith.jobs.feed_sql import TYPED_FEED_SQL
@@ -202,13 +202,15 @@ FROM sides GROUP BY day, deptno"""
 def month_end_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Close every month with a snapshot of the employee table, and tell what late lines changed in it afterwards."""
     out = run_dir(spark, "month_end_snapshots")
-    lines = materialize(snapshots.dated_lines(tables.emp_lines(spark, root)), "dated-lines")
-    months = lines.agg(F.expr("explode(sequence(min(month), max(month), interval 1 month))").alias("month"))
-    closed = [r.month for r in months.where("month is not null").orderBy("month").collect()]
+    span = Observation()  # filled while the lines are stored
+    dated = snapshots.dated_lines(tables.emp_lines(spark, root)).observe(span, F.min("month").alias("first"), F.max("month").alias("last"))
+    lines = materialize(dated, "dated-lines")
+    first, last = span.get["first"], span.get["last"]
+    if first is None:
+        return spark.createDataFrame([], "month_end date, empno int, closed_line_id long, final_line_id long, state string")
+    closed = snapshots.months_between(first, last)
     for month in closed:
         snapshots.close_month(lines, out, month)
-    if not closed:
-        return spark.createDataFrame([], "month_end date, empno int, closed_line_id long, final_line_id long, state string")
     return union_all(*[snapshots.compare_month(spark, out, month) for month in closed])
 
 

@@ -43,6 +43,26 @@ def test_late_lines_correct_closed_months(spark, scratch):
     assert {r.empno: r.line_id for r in current} == {1: 1, 2: 2, 3: 4}
 
 
+def test_months_are_compared_without_a_join(spark, scratch):
+    from loadsmith.jobs.employee_jobs import month_end_snapshots
+
+    dec, feb = "202312310000", "202402010000"
+    rows = [(dec, _emp(1, 100), dt.datetime(2023, 12, 31)), (dec, _emp(2, 50), None), (feb, _emp(1, 100, mgr=2), dt.datetime(2024, 2, 1)), (feb, None, dt.datetime(2024, 2, 1))]
+    feed = _feed(spark, rows)
+    feed.unionByName(feed).write.parquet(f"{scratch}/some/emp_lines.parquet")  # every line comes twice
+    feed.where("value is null").write.parquet(f"{scratch}/none/emp_lines.parquet")
+    found = month_end_snapshots(spark, f"{scratch}/some")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 3 and "Join" not in plan and "Exchange" not in plan
+    assert sorted((f"{r.month_end:%Y-%m-%d}", r.empno, r.closed_line_id, r.final_line_id, r.state) for r in found.collect()) == [
+        ("2023-12-31", 1, 0, 0, "same"), ("2023-12-31", 2, 1, 1, "same"),
+        ("2024-01-31", 1, 0, 0, "same"), ("2024-01-31", 2, 1, 1, "same"),
+        ("2024-02-29", 1, 2, 2, "same"), ("2024-02-29", 2, 1, 1, "same"),
+    ]
+    none = month_end_snapshots(spark, f"{scratch}/none")
+    assert none.columns == found.columns and none.isEmpty()
+
+
 def test_readers_see_the_newest_complete_version(spark, scratch):
     assert read_version(spark, f"{scratch}/t") is None
     for n in range(3):
