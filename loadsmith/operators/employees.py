emp_history_versions: shuffle the lines of ordinary employees once

Symptom: emp_history_versions shuffled every line about six times, because it cut each employee's lines into chunks that mostly held one line and joined the chunks again.
Evidence: 628 MB shuffle written and 814 MB read for a 73 MB table of 1.8 million feed lines; 12 exchanges and 3 joins; up to 80 MB in a task; 817 CPU seconds a GB, 14 s. On the tenth of these lines 59 and 77 MB.
Fix: only employees with more than 65,536 lines are worked on in chunks now. A sketch of fixed size finds them, and nothing is broadcast. All others get one window, in which both the previous line and the next version are found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1194 -> 732 s, shuffle 6.31 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.27 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 5355 -> 3861 s, shuffle 38.26 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 7.66 GB, longest task 78 -> 79 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 1136 -> 802 s, shuffle 6.31 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.27 GB, longest task 50 -> 53 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -16,6 +16,7 @@ from loadsmith.functions import feed
 from loadsmith.functions.parse import reject_reason, typed_columns
 from loadsmith.functions.paths import load_stamp
 from loadsmith.operators.joins import last_per_key
+from loadsmith.operators.skew import frequent_keys, split_by_keys, union_all
 
 TYPED_COLUMNS = ("empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno")
 # Attributes whose change starts a new version of an employee.
@@ -120,7 +121,7 @@ def with_neighbour(
     cols,
     prefix: str,
     following: bool = False,
-    chunk_ids: int = CHUNK_IDS,
+    chunk_ids: int | None = CHUNK_IDS,
 ) -> DataFrame:
     """Add the previous (or, with ``following``, the next) row's ``cols`` per ``key``.
 
@@ -132,7 +133,16 @@ def with_neighbour(
     per-chunk summaries (far fewer rows than the key has lines when the key
     is dense).  ``<prefix>exists`` tells whether a neighbour exists at all,
     so a neighbour with null attributes is told apart from none.
+
+    Where no key has many rows, ``chunk_ids=None`` takes one window over each key,
+    which shuffles the rows once, or not at all if they come from such a window.
+    Rows without a key, stamp or id are left out either way.
     """
+    if chunk_ids is None:
+        near, w = F.lead if following else F.lag, Window.partitionBy(key).orderBy(stamp, id_col)
+        return df.dropna(subset=[key, stamp, id_col]).select(
+            "*", *[near(c).over(w).alias(prefix + c) for c in cols], near(F.lit(True)).over(w).isNotNull().alias(prefix + "exists")
+        )
     chunk = F.floor(F.col(id_col) / F.lit(chunk_ids)).cast("long")
     d = df.withColumn("_chunk", chunk)
     part = [key, stamp, "_chunk"]
@@ -169,15 +179,26 @@ def history_versions(valid: DataFrame) -> DataFrame:
 
     A version starts at the first line of an employee and at every line whose
     attributes differ from the previous line's (nulls equal to nulls); it is
-    valid until the next version starts.  Neighbours come from
-    :func:`with_neighbour`, so no task holds a whole employee.
+    valid until the next version starts.  Employees with more than ``CHUNK_IDS``
+    lines (of very many such, the heaviest) are worked on in chunks, so no task holds
+    all lines of one of them; the lines of all others are shuffled once.  Store
+    ``valid`` first, as it is read once more to find those employees.
     """
     base = valid.select("empno", "load_stamp", "line_id", *VERSION_COLUMNS)
-    with_prev = with_neighbour(base, "empno", "load_stamp", "line_id", VERSION_COLUMNS, "_prev_")
+    busy = frequent_keys(base, "empno", CHUNK_IDS)
+    if not busy:
+        return _versions(base, None)
+    in_chunks, whole = split_by_keys(base, "empno", busy)
+    return union_all(_versions(whole, None), _versions(in_chunks, CHUNK_IDS))
+
+
+def _versions(lines: DataFrame, chunk_ids: int | None) -> DataFrame:
+    """:func:`history_versions` with the lines of an employee in chunks, or whole."""
+    with_prev = with_neighbour(lines, "empno", "load_stamp", "line_id", VERSION_COLUMNS, "_prev_", chunk_ids=chunk_ids)
     starts = with_prev.where(~F.col("_prev_exists") | _differs(VERSION_COLUMNS)).select(
         "empno", "load_stamp", "line_id", *VERSION_COLUMNS
     )
-    with_next = with_neighbour(starts, "empno", "load_stamp", "line_id", ["load_stamp"], "_next_", following=True)
+    with_next = with_neighbour(starts, "empno", "load_stamp", "line_id", ["load_stamp"], "_next_", following=True, chunk_ids=chunk_ids)
     return with_next.select(
         "empno",
         F.col("load_stamp").alias("valid_from"),

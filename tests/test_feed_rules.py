@@ -161,6 +161,37 @@ def test_neighbours_across_many_chunks_match_an_ordered_walk(spark):
     assert got_next == want_next
 
 
+def test_history_shuffles_lines_once_and_splits_only_busy_employees(spark, monkeypatch):
+    import random
+
+    rng, rows = random.Random(5), []
+    for line_id in range(1, 400):  # made-up lines; employee 7 has two thirds of them
+        empno = 7 if line_id % 3 else rng.choice([8, 9, 10])
+        rows.append((empno, f"2024010{rng.randint(1, 4)}0000", line_id, "A", "CLERK", None, None, None, None, rng.choice([None, 10, 20])))
+    schema = "empno int, load_stamp string, line_id long, ename string, job string, mgr int, hiredate date, sal decimal(7,2), comm decimal(7,2), deptno int"
+    odd = [(11, None, 900, *rows[0][3:]), (None, "202401010000", 901, *rows[0][3:])]  # left out
+    valid = spark.createDataFrame(rows + rows[:50] + odd, schema)  # some lines come twice
+    want = []
+    for empno in {r[0] for r in rows}:
+        starts = []
+        for r in sorted((r for r in rows if r[0] == empno), key=lambda r: r[1:3]):
+            if not starts or starts[-1][1] != r[9]:
+                starts.append((r[1], r[9]))
+        want += [(empno, start, end, deptno) for (start, deptno), end in zip(starts, [s[0] for s in starts[1:]] + [None], strict=True)]
+
+    def plan_of_right_history():
+        found = employees.history_versions(valid)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(((r.empno, r.valid_from, r.valid_to, r.deptno) for r in found.collect()), key=str) == sorted(want, key=str)
+        return plan
+
+    plan = plan_of_right_history()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Join" not in plan
+    monkeypatch.setattr(employees, "CHUNK_IDS", 150)
+    assert "Join" in plan_of_right_history()
+    assert employees.history_versions(valid.limit(0)).isEmpty()
+
+
 def test_sorted_lines_go_to_clean_or_quarantine_in_one_write(spark, scratch):
     # Made-up feed lines: one valid, one header, one with a bad date.
     rows = [
